@@ -9,16 +9,23 @@ Jobs that must persist something write under the session's shared folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcube.operators import cleaning, cube, matching
-from starcube.operators import dimensions as dims
+from starcube.functions.parsing import INT32_MAX, size_needed
+from starcube.operators import cleaning, components, cube, intervals, lake_reports, matching, triples
 from starcube.operators import fact as fact_ops
+from starcube.operators import registry as registry_ops
+from starcube.plans import incremental
 from starcube.plans.warehouse import load, write_warehouse
 from starcube.session import configure, fresh_path
-from starcube.sources import tables
+from starcube.sources import graph_files, tables
 from starcube.sources.store import TableSet
+from starcube.streaming import fact as fact_stream
+from starcube.streaming import hourly
+from starcube.streaming import lake as lake_stream
 
 
 # --- ingest --------------------------------------------------------------------
@@ -218,7 +225,6 @@ def top_stations_by_volume(spark: SparkSession, data_dir: str, k: int = 10) -> D
     order = [F.col("total_npts").desc_nulls_last(), F.col("station").asc_nulls_last(),
              F.col("network_name").asc_nulls_last()]
     top = per_station.orderBy(*order).limit(k)
-    from pyspark.sql import Window
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "station", "network_name", "total_npts", "files")
 
@@ -253,7 +259,212 @@ def check_cube_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def size_overflow_files(spark: SparkSession, data_dir: str, factor: int = fact_ops.SIZE_FACTOR) -> DataFrame:
     """Lake files whose object size overflows a 32-bit integer."""
-    from starcube.functions.parsing import INT32_MAX, size_needed
     lake = load(spark, data_dir).lake
     return (lake.select("filename", "npts", size_needed(F.col("npts"), factor).alias("size_needed"))
             .filter(F.col("size_needed") > INT32_MAX).dropDuplicates(["filename", "npts"]))
+
+
+# --- lake reports ---------------------------------------------------------------------
+
+
+
+def _current_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lake_reports.latest_record_per_file(load(spark, data_dir).lake)
+
+
+def latest_lake_record_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _current_lake(spark, data_dir)
+
+
+def duplicate_lake_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return lake_reports.duplicate_records(tables.read_lake_raw(spark, data_dir))
+
+
+def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lake_reports.late_arrivals(load(spark, data_dir).lake)
+
+
+def approx_arrival_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lake_reports.delay_quantiles(load(spark, data_dir).lake)
+
+
+def approx_distinct_files_per_station_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lake_reports.distinct_files_per_station_month(load(spark, data_dir).lake)
+
+
+def approx_distinct_stations_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lake_reports.distinct_stations_per_state(load(spark, data_dir).star())
+
+
+def sampling_metadata_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lake_reports.sampling_mismatches(_current_lake(spark, data_dir))
+
+
+def recording_gaps_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.recording_gaps(_current_lake(spark, data_dir))
+
+
+def overlapping_files_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.overlapping_files(_current_lake(spark, data_dir))
+
+
+def daily_station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return intervals.daily_availability(_current_lake(spark, data_dir))
+
+
+# --- registry reports -------------------------------------------------------------------
+
+
+def latest_configuration_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry_ops.latest_configuration(load(spark, data_dir).registry)
+
+
+def asof_configuration_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = load(spark, data_dir)
+    return registry_ops.asof_configuration(lake_reports.latest_record_per_file(w.lake), w.registry)
+
+
+def registry_period_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registry_ops.period_overlaps(load(spark, data_dir).registry)
+
+
+def equipment_sharing_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return components.sharing_components(load(spark, data_dir).registry)
+
+
+def _clean_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.clean_registry_updates(tables.read_registry_updates_raw(spark, data_dir))
+
+
+def upsert_registry_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the later exports into a stored copy of the registry, in one commit."""
+    w = load(spark, data_dir)
+    store = TableSet(spark, fresh_path(spark, "registry-versions"))
+    run = store.new_run()
+    store.write(run, "registry", w.registry)
+    store.write(run, "quarantine_updates",
+                cleaning.registry_updates_quarantine(tables.read_registry_updates_raw(spark, data_dir)))
+    store.commit(run, tables=["registry"])
+    return incremental.merge_registry(store, store.read_latest("registry"), _clean_updates(spark, data_dir))
+
+
+def refresh_fact_for_changed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact over the original registry, then only changed stations recomputed after the merge."""
+    w = load(spark, data_dir)
+    merged = registry_ops.merge_updates(w.registry, _clean_updates(spark, data_dir))
+    store = TableSet(spark, fresh_path(spark, "fact-versions"))
+    refreshed = incremental.refresh_fact(store, w.lake, w.registry, merged)
+    return refreshed.select(*fact_ops.CORE_FACT_COLUMNS)
+
+
+def incremental_fact_append(spark: SparkSession, data_dir: str, cutoffs: list | None = None) -> DataFrame:
+    """Append the fact in runs by arrival time: yearly cutoffs, then the newest arrival.
+
+    The last run is repeated to show that a rerun adds nothing.
+    """
+    w = load(spark, data_dir)
+    if cutoffs is None:
+        newest = w.lake.agg(F.max("received_at")).first()[0]
+        cutoffs = [dt.datetime(y, 1, 1) for y in (2022, 2023, 2024, 2025) if newest and dt.datetime(y, 1, 1) < newest]
+        if newest is not None:
+            cutoffs.append(newest)
+    store = TableSet(spark, fresh_path(spark, "fact-appends"))
+    for cutoff in cutoffs + cutoffs[-1:]:
+        incremental.append_since(store, w.lake, w.registry, cutoff)
+    out = incremental.appended_fact(store)
+    return out if out is not None else fact_ops.core_fact(fact_ops.kept_pairs(
+        fact_ops.matched_pairs(w.lake.limit(0), w.registry)))
+
+
+# --- streaming ------------------------------------------------------------------------
+
+
+def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the lake into the current-lake table and return its final state."""
+    configure(spark)
+    root = fresh_path(spark, "stream-lake")
+    store = lake_stream.run_lake_ingest(spark, tables.lake_stream(spark, data_dir), f"{root}/table",
+                                        f"{root}/checkpoint")
+    current = store.read_latest("current")
+    return current if current is not None else spark.createDataFrame([], tables.schemas.LAKE)
+
+
+def stream_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the lake through the registry match and return the appended fact."""
+    w = load(spark, data_dir)
+    root = fresh_path(spark, "stream-fact")
+    path = fact_stream.run_fact_stream(spark, tables.lake_stream(spark, data_dir), w.registry, f"{root}/out",
+                                       f"{root}/checkpoint")
+    return spark.read.parquet(path)
+
+
+def stream_hourly_volume_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    root = fresh_path(spark, "stream-hourly")
+    hourly.run_hourly_stream(spark, tables.lake_stream(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
+    return hourly.hourly_volume(spark.read.parquet(f"{root}/out/counted"))
+
+
+# --- RDF -------------------------------------------------------------------------------
+
+
+def _features_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    configure(spark)
+    return triples.feature_triples(tables.read_weather_features(spark, data_dir))
+
+
+def export_csv_to_rdf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map weather features to typed IRIs and write the graph as Turtle."""
+    graph = _features_graph(spark, data_dir)
+    graph_files.write_turtle(graph, fresh_path(spark, "features-ttl"))
+    return graph
+
+
+def write_ntriples_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    graph = _features_graph(spark, data_dir)
+    path = fresh_path(spark, "features-nt")
+    graph_files.write_ntriples(graph, path)
+    return spark.read.text(path).withColumnRenamed("value", "line")
+
+
+def write_turtle_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    graph = _features_graph(spark, data_dir)
+    path = fresh_path(spark, "features-turtle")
+    graph_files.write_turtle(graph, path)
+    return spark.read.text(path, wholetext=False).withColumnRenamed("value", "line")
+
+
+def provider_member_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return triples.provider_member_triples(load(spark, data_dir).dims["dim_provider"])
+
+
+def date_member_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return triples.date_member_triples(load(spark, data_dir).dims["dim_start_date"])
+
+
+def time_member_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return triples.time_member_triples(load(spark, data_dir).dims["dim_start_time"])
+
+
+def dimension_attribute_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return triples.one_level_member_triples(load(spark, data_dir).dims)
+
+
+def observation_triples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return triples.observation_triples(load(spark, data_dir).fact)
+
+
+def publish_warehouse_rdf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the whole warehouse graph as N-Triples and Turtle; return the graph."""
+    w = load(spark, data_dir)
+    root = fresh_path(spark, "warehouse-rdf")
+    graph = w.spark.read.parquet(_write(triples.warehouse_graph(spark, w.fact, w.dims), f"{root}/triples"))
+    graph_files.write_ntriples(graph, f"{root}/ntriples")
+    graph_files.write_turtle(graph, f"{root}/turtle")
+    return graph
+
+
+def _write(df: DataFrame, path: str) -> str:
+    df.write.mode("overwrite").parquet(path)
+    return path

@@ -49,7 +49,7 @@ class TableSet:
 
     def commits(self) -> list[Commit]:
         try:
-            rows = self.spark.read.text(self.commits_path).collect()
+            rows = self.spark.read.text(f"{self.commits_path}/*").collect()
         except AnalysisException:
             return []
         records = [json.loads(r.value) for r in rows if r.value.strip()]
