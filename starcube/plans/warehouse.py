@@ -26,9 +26,30 @@ DIMENSION_TABLES = ["dim_provider", "dim_configuration", "dim_start_date", "dim_
 ALL_TABLES = DIMENSION_TABLES + ["dim_data_object", "fact_measurement"]
 
 
+class _BuiltTables(dict):
+    """Tables built on first use and written to the shared folder once."""
+
+    def __init__(self, builders: dict):
+        super().__init__()
+        self._builders = builders
+
+    def __missing__(self, name: str) -> DataFrame:
+        table = materialize(self._builders[name](), name.replace("_", "-"))
+        self[name] = table
+        return table
+
+    def keys(self):
+        return self._builders.keys()
+
+
 @dataclass
 class Warehouse:
-    """One load of the warehouse over cleaned lake and registry rows."""
+    """One load of the warehouse over cleaned lake and registry rows.
+
+    Every table is built at most once per load and written to the shared
+    folder, so reports over the same load read tables instead of
+    recomputing their plans.
+    """
 
     spark: SparkSession
     lake: DataFrame
@@ -41,7 +62,7 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return fact_ops.fact_from_labelled(self.labelled)
+        return materialize(fact_ops.fact_from_labelled(self.labelled), "fact-measurement")
 
     @cached_property
     def overflow(self) -> DataFrame:
@@ -50,20 +71,20 @@ class Warehouse:
     @cached_property
     def dims(self) -> dict:
         s = self.spark
-        return {
-            "dim_provider": dims.provider_dimension(self.registry),
-            "dim_configuration": dims.configuration_dimension(self.registry),
-            "dim_start_date": dims.date_dimension(self.lake, "start"),
-            "dim_end_date": dims.date_dimension(self.lake, "end"),
-            "dim_start_time": dims.time_dimension(self.lake, "start"),
-            "dim_end_time": dims.time_dimension(self.lake, "end"),
-            "dim_collection_date": dims.collection_date_dimension(s, self.labelled),
-            "dim_collection_time": dims.collection_time_dimension(s, self.labelled),
-            "dim_status": dims.status_dimension(s, self.labelled),
-            "dim_licence": dims.licence_dimension(s, self.labelled),
-            "dim_permissions": dims.permissions_dimension(s, self.labelled),
-            "dim_data_object": dims.data_object_dimension(self.lake),
-        }
+        return _BuiltTables({
+            "dim_provider": lambda: dims.provider_dimension(self.registry),
+            "dim_configuration": lambda: dims.configuration_dimension(self.registry),
+            "dim_start_date": lambda: dims.date_dimension(self.lake, "start"),
+            "dim_end_date": lambda: dims.date_dimension(self.lake, "end"),
+            "dim_start_time": lambda: dims.time_dimension(self.lake, "start"),
+            "dim_end_time": lambda: dims.time_dimension(self.lake, "end"),
+            "dim_collection_date": lambda: dims.collection_date_dimension(s, self.labelled),
+            "dim_collection_time": lambda: dims.collection_time_dimension(s, self.labelled),
+            "dim_status": lambda: dims.status_dimension(s, self.labelled),
+            "dim_licence": lambda: dims.licence_dimension(s, self.labelled),
+            "dim_permissions": lambda: dims.permissions_dimension(s, self.labelled),
+            "dim_data_object": lambda: dims.data_object_dimension(self.lake),
+        })
 
     def tables(self) -> dict:
         return {**{name: self.dims[name] for name in ALL_TABLES[:-1]}, "fact_measurement": self.fact}
@@ -78,17 +99,50 @@ class Warehouse:
         return cube.null_audit({name: self.dims[name] for name in DIMENSION_TABLES})
 
 
-def load(spark: SparkSession, data_dir: str, **params) -> Warehouse:
-    """Read and clean the raw lake and registry of ``data_dir``.
+_CLEANED: dict = {}
+_LOADS: dict = {}
 
-    The cleaned inputs are written once to the shared folder and every
-    table is built from those files: the raw text is parsed once, not once
-    per dimension, and lineage stops at the cleaned tables.
+
+def _input_signature(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, length, modification time) of every file under ``paths``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            status = files.next()
+            out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))
+
+
+def cleaned_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The cleaned lake and registry of ``data_dir``, written once per session and input version.
+
+    Cleaned inputs are written to the shared folder and read back, so the
+    raw text is parsed once for all the tables built from it, and lineage
+    stops at the cleaned tables.  Later jobs of the same session over the
+    same, unchanged input files reuse those tables.
     """
+    paths = [tables.table_path(data_dir, "metadatalake"), tables.table_path(data_dir, "data_provider")]
+    key = (spark.sparkContext.applicationId, _input_signature(spark, paths))
+    if key not in _CLEANED:
+        lake = materialize(cleaning.clean_lake(tables.read_lake_raw(spark, data_dir)), "clean-lake")
+        registry = materialize(cleaning.clean_registry(tables.read_registry_raw(spark, data_dir)), "clean-registry")
+        _CLEANED[key] = (lake, registry)
+    return _CLEANED[key]
+
+
+def load(spark: SparkSession, data_dir: str, **params) -> Warehouse:
+    """The warehouse load over ``data_dir``: one per session, input version and parameters."""
     configure(spark)
-    lake = materialize(cleaning.clean_lake(tables.read_lake_raw(spark, data_dir)), "clean-lake")
-    registry = materialize(cleaning.clean_registry(tables.read_registry_raw(spark, data_dir)), "clean-registry")
-    return Warehouse(spark, lake, registry, params)
+    lake, registry = cleaned_inputs(spark, data_dir)
+    key = (id(lake), id(registry), tuple(sorted(params.items())))
+    if key not in _LOADS:
+        _LOADS[key] = Warehouse(spark, lake, registry, params)
+    return _LOADS[key]
 
 
 def write_warehouse(warehouse: Warehouse, out_dir: str, raw_lake: DataFrame | None = None,

@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     schema's names.
     """
     if fmt == "parquet":
-        return spark.read.schema(schema).parquet(path)
+        return spread(spark.read.schema(schema).parquet(path))
     if fmt != "csv":
         raise ValueError(f"unsupported format: {fmt}")
     raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
@@ -35,6 +35,19 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     ])
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it has fewer partitions.
+
+    A file written as one row group is read by one task, and parsing its
+    text would then run on one core.  Large inputs have many files and row
+    groups and are returned unchanged, without an extra shuffle.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_logical_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a source as a logical table: names ignore case, values are trimmed.
 
