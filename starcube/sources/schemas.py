@@ -50,3 +50,14 @@ WEATHER_FEATURES = _schema(
 
 LAKE_COLUMNS = [f.name for f in LAKE.fields]
 REGISTRY_COLUMNS = [f.name for f in REGISTRY.fields]
+
+# Header names of the registry when it is exported as CSV, mapped to the raw
+# column names above (station, network code and name, coordinates, place,
+# state, sensor, type, serials, acquisition system, period start and end,
+# active flag).
+REGISTRY_CSV_HEADERS = {
+    "Estação": "station", "Sigla da rede": "network", "Nome da Rede": "network_name",
+    "Lat": "lat_raw", "Long": "long_raw", "Alt": "alt_raw", "Localidade": "place", "Estado": "state",
+    "Sensor": "sensor", "Tipo BB SP": "sensor_type", "S/N Sensor": "sensor_serial", "DAS": "das",
+    "S/N DAS": "das_serial", "Data Início Greg": "from_raw", "Data Fim Greg": "to_raw", "Ativa": "active",
+}
