@@ -24,15 +24,15 @@ def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     return [d[0] for d in cur.description], cur.fetchall()
 
 
-def normalize(value, digits: int = 6):
+def normalize(value, digits: int | None = None):
     if value is None:
         return None
+    if isinstance(value, decimal.Decimal):
+        value = float(value)
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, digits)
-    if isinstance(value, decimal.Decimal):
-        return round(float(value), digits)
+        return value if digits is None else round(value, digits)
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -43,7 +43,19 @@ def normalize(value, digits: int = 6):
 
 
 def as_multiset(rows) -> Counter:
-    return Counter(tuple(normalize(v) for v in row) for row in rows)
+    return Counter(tuple(normalize(v, 6) for v in row) for row in rows)
+
+
+def _sort_key(row):
+    return tuple("" if v is None else (f"{v:.3f}" if isinstance(v, float) else str(v)) for v in row)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, float) and isinstance(b, int) or isinstance(a, int) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    return a == b
 
 
 def spark_rows(df) -> list[tuple]:
@@ -53,8 +65,8 @@ def spark_rows(df) -> list[tuple]:
 def assert_same(df, sql: str, data_dir: str) -> None:
     columns, expected = duckdb_rows(sql, data_dir)
     assert df.columns == columns, (df.columns, columns)
-    got = as_multiset(spark_rows(df))
-    want = as_multiset(expected)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
+    got = sorted((tuple(normalize(v) for v in r) for r in spark_rows(df)), key=_sort_key)
+    want = sorted((tuple(normalize(v) for v in r) for r in expected), key=_sort_key)
+    assert len(got) == len(want), (len(got), len(want))
+    for g, w in zip(got, want):
+        assert all(_close(a, b) for a, b in zip(g, w)), (g, w)
