@@ -394,9 +394,9 @@ def stream_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the lake through the registry match and return the appended fact."""
     w = load(spark, data_dir)
     root = fresh_path(spark, "stream-fact")
-    path = fact_stream.run_fact_stream(spark, tables.lake_stream(spark, data_dir), w.registry, f"{root}/out",
-                                       f"{root}/checkpoint")
-    return spark.read.parquet(path)
+    fact_stream.run_fact_stream(spark, tables.lake_stream(spark, data_dir), w.registry, f"{root}/out",
+                                f"{root}/checkpoint")
+    return fact_stream.read_output(spark, f"{root}/out")
 
 
 def stream_hourly_volume_per_network(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 The lake stream is cleaned and joined to the usable registry periods (a
 stream-static join, so the registry is never part of the streaming state).
-Matched pairs are appended to the fact with the file sink, whose commit log
-makes every micro-batch appear exactly once even after a restart; rejected
-rows and size overflows go to their own sinks.  Position-based labels are
+One streaming query handles each micro-batch: the batch is cleaned once
+and its fact rows, size overflows and rejected rows are written to
+``<out>/<table>/batch=<id>``.  A replayed batch (after a restart) rewrites
+the same folders, and a folder becomes visible only when its write job
+commits, so every batch appears exactly once.  Position-based labels are
 not part of a streaming load: positions need the whole fact.
 """
 
@@ -18,8 +20,9 @@ from starcube.operators.fact import core_fact, kept_pairs, matched_pairs, overfl
 from starcube.sources.schemas import LAKE_COLUMNS
 
 
-def fact_streams(stream: DataFrame, registry: DataFrame) -> dict:
-    tagged = tag_lake(stream)
+def fact_outputs(batch: DataFrame, registry: DataFrame) -> dict:
+    """Fact rows, size overflows and rejected rows of one batch of raw lake rows."""
+    tagged = tag_lake(batch)
     clean = tagged.filter(F.col("reason").isNull()).select(*LAKE_COLUMNS)
     pairs = matched_pairs(clean, registry)
     return {
@@ -29,14 +32,26 @@ def fact_streams(stream: DataFrame, registry: DataFrame) -> dict:
     }
 
 
+def write_batch(batch: DataFrame, batch_id: int, registry: DataFrame, out_root: str) -> None:
+    """Write one micro-batch's outputs to folders named by its id, replacing a replay's."""
+    batch = batch.persist()
+    try:
+        for name, df in fact_outputs(batch, registry).items():
+            df.write.mode("overwrite").parquet(f"{out_root}/{name}/batch={batch_id}")
+    finally:
+        batch.unpersist()
+
+
 def run_fact_stream(spark: SparkSession, stream: DataFrame, registry: DataFrame, out_root: str,
                     checkpoint_root: str) -> str:
     """Append everything available in ``stream`` to ``<out_root>/fact`` and stop."""
-    queries = []
-    for name, df in fact_streams(stream, registry).items():
-        queries.append(df.writeStream.format("parquet").option("path", f"{out_root}/{name}")
-                       .option("checkpointLocation", f"{checkpoint_root}/{name}")
-                       .trigger(availableNow=True).start())
-    for q in queries:
-        q.awaitTermination()
+    query = (stream.writeStream
+             .foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, registry, out_root))
+             .option("checkpointLocation", checkpoint_root).trigger(availableNow=True).start())
+    query.awaitTermination()
     return f"{out_root}/fact"
+
+
+def read_output(spark: SparkSession, out_root: str, name: str = "fact") -> DataFrame:
+    """All committed batches of one output, without the batch folder column."""
+    return spark.read.parquet(f"{out_root}/{name}").drop("batch")

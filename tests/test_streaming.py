@@ -43,11 +43,12 @@ def test_fact_stream_equals_batch(spark, small_dir):
     landing = _landing(spark, small_dir)
     root = tempfile.mkdtemp(prefix="factstream-")
     registry = cleaning.clean_registry(tables.read_registry_raw(spark, small_dir))
-    path = fact_stream.run_fact_stream(spark, tables.lake_stream(spark, landing), registry, f"{root}/out", f"{root}/ck")
+    fact_stream.run_fact_stream(spark, tables.lake_stream(spark, landing), registry, f"{root}/out", f"{root}/ck")
     fact_stream.run_fact_stream(spark, tables.lake_stream(spark, landing), registry, f"{root}/out", f"{root}/ck")
     lake = cleaning.clean_lake(tables.read_lake_raw(spark, small_dir))
     want = core_fact(kept_pairs(matched_pairs(lake, registry)))
-    assert as_multiset(spark.read.parquet(path).collect()) == as_multiset(want.collect())
+    got = fact_stream.read_output(spark, f"{root}/out")
+    assert as_multiset(got.collect()) == as_multiset(want.collect())
 
 
 def test_hourly_volume_counts_only_timely_rows(spark):
