@@ -27,6 +27,16 @@ def tag_lake(raw: DataFrame) -> DataFrame:
                         .when(F.col("endtime").isNotNull() & F.col("end_ts").isNull(), F.lit("bad_endtime"))))
 
 
+def accepted(tagged: DataFrame, columns: list[str]) -> DataFrame:
+    """Clean rows of a tagged table: those without a rejection reason."""
+    return tagged.filter(F.col("reason").isNull()).select(*columns)
+
+
+def rejected(tagged: DataFrame) -> DataFrame:
+    """Rejected rows of a tagged table, with every column and the reason."""
+    return tagged.filter(F.col("reason").isNotNull())
+
+
 def clean_lake(raw: DataFrame) -> DataFrame:
     """Lake rows whose timestamps parse, with ``start_ts`` and ``end_ts`` in UTC.
 

@@ -19,9 +19,10 @@ from starcube.operators import cleaning, components, cube, intervals, lake_repor
 from starcube.operators import fact as fact_ops
 from starcube.operators import registry as registry_ops
 from starcube.plans import incremental
-from starcube.plans.warehouse import load, write_warehouse
+from starcube.plans.warehouse import load, tagged_inputs, write_warehouse
 from starcube.session import configure, fresh_path
 from starcube.sources import graph_files, tables
+from starcube.sources.schemas import LAKE_COLUMNS, REGISTRY_COLUMNS
 from starcube.sources.store import TableSet
 from starcube.streaming import fact as fact_stream
 from starcube.streaming import hourly
@@ -34,11 +35,11 @@ from starcube.streaming import lake as lake_stream
 def ingest_lake_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw lake, store it with its quarantine, and return the clean rows."""
     configure(spark)
-    raw = tables.read_lake_raw(spark, data_dir)
+    tagged, _ = tagged_inputs(spark, data_dir)
     store = TableSet(spark, fresh_path(spark, "lake"))
     run = store.new_run()
-    store.write(run, "lake", cleaning.clean_lake(raw))
-    store.write(run, "quarantine", cleaning.lake_quarantine_full(raw))
+    store.write(run, "lake", cleaning.accepted(tagged, LAKE_COLUMNS))
+    store.write(run, "quarantine", cleaning.rejected(tagged).drop("start_ts", "end_ts"))
     store.commit(run, tables=["lake", "quarantine"])
     return store.read_latest("lake")
 
@@ -46,23 +47,25 @@ def ingest_lake_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw registry, store it with its quarantine, and return the clean rows."""
     configure(spark)
-    raw = tables.read_registry_raw(spark, data_dir)
+    _, tagged = tagged_inputs(spark, data_dir)
     store = TableSet(spark, fresh_path(spark, "registry"))
     run = store.new_run()
-    store.write(run, "registry", cleaning.clean_registry(raw))
-    store.write(run, "quarantine", cleaning.registry_quarantine(raw))
+    store.write(run, "registry", cleaning.accepted(tagged, REGISTRY_COLUMNS))
+    store.write(run, "quarantine", cleaning.rejected(tagged).select("station", "network", "from_raw", "reason"))
     store.commit(run, tables=["registry", "quarantine"])
     return store.read_latest("registry")
 
 
 def quarantine_lake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    return cleaning.lake_quarantine(tables.read_lake_raw(spark, data_dir))
+    tagged, _ = tagged_inputs(spark, data_dir)
+    return cleaning.rejected(tagged).select("filename", "starttime", "endtime", "received_at", "reason")
 
 
 def quarantine_registry_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    return cleaning.registry_quarantine(tables.read_registry_raw(spark, data_dir))
+    _, tagged = tagged_inputs(spark, data_dir)
+    return cleaning.rejected(tagged).select("station", "network", "from_raw", "reason")
 
 
 def preview_lake_files(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:

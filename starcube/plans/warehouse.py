@@ -19,6 +19,7 @@ from starcube.operators import fact as fact_ops
 from starcube.sources import tables
 from starcube.sources.store import TableSet, row_count_table
 from starcube.session import configure, materialize
+from starcube.sources.schemas import LAKE_COLUMNS, REGISTRY_COLUMNS
 
 DIMENSION_TABLES = ["dim_provider", "dim_configuration", "dim_start_date", "dim_end_date", "dim_start_time",
                     "dim_end_time", "dim_collection_date", "dim_collection_time", "dim_status", "dim_licence",
@@ -100,6 +101,7 @@ class Warehouse:
 
 
 _CLEANED: dict = {}
+_TAGGED: dict = {}
 _LOADS: dict = {}
 
 
@@ -118,20 +120,34 @@ def _input_signature(spark: SparkSession, paths: list[str]) -> tuple:
     return tuple(sorted(out))
 
 
+def tagged_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Raw lake and registry rows, parsed once, with their rejection reason (null when clean)."""
+    cleaned_inputs(spark, data_dir)
+    return _TAGGED[_signature_key(spark, data_dir)]
+
+
+def _signature_key(spark: SparkSession, data_dir: str) -> tuple:
+    paths = [tables.table_path(data_dir, "metadatalake"), tables.table_path(data_dir, "data_provider")]
+    return (spark.sparkContext.applicationId, _input_signature(spark, paths))
+
+
 def cleaned_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The cleaned lake and registry of ``data_dir``, written once per session and input version.
 
-    Cleaned inputs are written to the shared folder and read back, so the
-    raw text is parsed once for all the tables built from it, and lineage
-    stops at the cleaned tables.  Later jobs of the same session over the
+    Raw rows are parsed once and written, with their rejection reason, to
+    the shared folder; clean rows are the stored rows without a reason, so
+    the raw text is parsed once for all the tables built from it, and
+    lineage stops at the stored table.  Later jobs of the same session over the
     same, unchanged input files reuse those tables.
     """
-    paths = [tables.table_path(data_dir, "metadatalake"), tables.table_path(data_dir, "data_provider")]
-    key = (spark.sparkContext.applicationId, _input_signature(spark, paths))
+    key = _signature_key(spark, data_dir)
     if key not in _CLEANED:
-        lake = materialize(cleaning.clean_lake(tables.read_lake_raw(spark, data_dir)), "clean-lake")
-        registry = materialize(cleaning.clean_registry(tables.read_registry_raw(spark, data_dir)), "clean-registry")
-        _CLEANED[key] = (lake, registry)
+        tagged_lake = materialize(cleaning.tag_lake(tables.read_lake_raw(spark, data_dir)), "tagged-lake")
+        tagged_registry = materialize(cleaning.tag_registry(tables.read_registry_raw(spark, data_dir)),
+                                      "tagged-registry")
+        _TAGGED[key] = (tagged_lake, tagged_registry)
+        _CLEANED[key] = (cleaning.accepted(tagged_lake, LAKE_COLUMNS),
+                         cleaning.accepted(tagged_registry, REGISTRY_COLUMNS))
     return _CLEANED[key]
 
 

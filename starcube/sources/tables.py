@@ -39,12 +39,14 @@ def spread(df: DataFrame) -> DataFrame:
     """Spread a scan over the session's cores when it has fewer partitions.
 
     A file written as one row group is read by one task, and parsing its
-    text would then run on one core.  Large inputs have many files and row
-    groups and are returned unchanged, without an extra shuffle.
+    text would then run on one core.  Rows are hash-partitioned on all their
+    columns, which needs no sort (a round-robin split sorts each partition
+    first).  Large inputs have many files and row groups and are returned
+    unchanged, without an extra shuffle.
     """
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
+        return df.repartition(parallelism, *df.columns)
     return df
 
 
