@@ -463,8 +463,8 @@ def publish_warehouse_rdf(spark: SparkSession, data_dir: str) -> DataFrame:
     w = load(spark, data_dir)
     root = fresh_path(spark, "warehouse-rdf")
     graph = w.spark.read.parquet(_write(triples.warehouse_graph(spark, w.fact, w.dims), f"{root}/triples"))
-    graph_files.write_ntriples(graph, f"{root}/ntriples")
-    graph_files.write_turtle(graph, f"{root}/turtle")
+    graph_files.write_ntriples(graph, f"{root}/ntriples", distinct=False)
+    graph_files.write_turtle(graph, f"{root}/turtle", distinct=False)
     return graph
 
 
