@@ -243,29 +243,32 @@ FACT_KEY_DIMENSIONS = {
 
 
 def cardinality_breaches(fact: DataFrame, dims: dict) -> DataFrame:
-    """Orphan fact keys, keys with several members, stations with several parents."""
-    parts = []
-    for key_col, dim_name in FACT_KEY_DIMENSIONS.items():
-        used = fact.filter(F.col(key_col).isNotNull()).groupBy(key_col).agg(F.count(F.lit(1)).alias("n"))
-        members = dims[dim_name].select(F.col(key_col)).filter(F.col(key_col).isNotNull()).dropDuplicates()
-        parts.append(used.join(members, key_col, "left_anti").select(
-            F.lit("orphan_fact_key").alias("check"), F.lit(key_col).alias("dimension"),
-            F.col(key_col).alias("key"), "n"))
+    """Orphan fact keys, keys with several members, stations with several parents.
+
+    The fact is read once: its eleven key columns are unpivoted into
+    (column, key) pairs and counted in one aggregation, then anti-joined
+    with every dimension's keys, unpivoted the same way.
+    """
+    fact_keys = fact.select(F.inline(F.array(*[
+        F.struct(F.lit(k).alias("dimension"), F.col(k).alias("key")) for k in FACT_KEY_DIMENSIONS])))
+    used = (fact_keys.filter(F.col("key").isNotNull())
+            .groupBy("dimension", "key").agg(F.count(F.lit(1)).alias("n")))
+    member_rows = None
     for key_col, dim_name in FACT_KEY_DIMENSIONS.items():
-        dim = dims[dim_name]
-        parts.append(dim.filter(F.col(key_col).isNotNull()).groupBy(key_col).agg(F.count(F.lit(1)).alias("n"))
-                     .filter(F.col("n") > 1).select(F.lit("duplicate_member_key").alias("check"),
-                                                    F.lit(dim_name).alias("dimension"),
-                                                    F.col(key_col).alias("key"), "n"))
+        part = dims[dim_name].select(F.lit(key_col).alias("dimension"), F.lit(dim_name).alias("table"),
+                                     F.col(key_col).alias("key"))
+        member_rows = part if member_rows is None else member_rows.unionByName(part)
+    member_rows = member_rows.filter(F.col("key").isNotNull())
+    orphans = used.join(member_rows.select("dimension", "key").dropDuplicates(), ["dimension", "key"], "left_anti")
+    duplicates = (member_rows.groupBy("table", "key").agg(F.count(F.lit(1)).alias("n"))
+                  .filter(F.col("n") > 1).select(F.col("table").alias("dimension"), "key", "n"))
     parents = (dims["dim_provider"].filter(F.col("provider_key").isNotNull())
                .select("provider_key", "locality", "city", "state").dropDuplicates()
                .groupBy("provider_key").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1))
-    parts.append(parents.select(F.lit("several_parents").alias("check"), F.lit("dim_provider").alias("dimension"),
-                                F.col("provider_key").alias("key"), "n"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return (orphans.select(F.lit("orphan_fact_key").alias("check"), "dimension", "key", "n")
+            .unionByName(duplicates.select(F.lit("duplicate_member_key").alias("check"), "dimension", "key", "n"))
+            .unionByName(parents.select(F.lit("several_parents").alias("check"), F.lit("dim_provider").alias("dimension"),
+                                        F.col("provider_key").alias("key"), "n")))
 
 
 def null_audit(tables: dict) -> DataFrame:
