@@ -1,9 +1,9 @@
 """Recording coverage per station: gaps, daily availability and overlapping files.
 
 One station may hold a large share of all files, so no step groups a whole
-station into one task.  Intervals are first cut at UTC midnight and merged
-per (station, network, day); only the merged islands, a handful per day,
-are then ordered per station.  Overlap pairs are searched within
+station's files into one task.  Intervals are first cut at UTC midnight and
+merged per (station, network, day); per-station steps then see at most one
+summary row per covered day.  Overlap pairs are searched within
 (station, network, channel, day) buckets, so each file meets only the files
 recorded near it in time.
 """
@@ -59,13 +59,25 @@ def daily_availability(current: DataFrame) -> DataFrame:
 
 
 def recording_gaps(current: DataFrame, threshold_s: float = 3600.0) -> DataFrame:
-    """Uncovered spans longer than ``threshold_s`` between a station's first and last file."""
-    islands = merge_islands(daily_islands(current), ["station", "network"], "piece_start", "piece_end")
-    order = Window.partitionBy("station", "network").orderBy("piece_start")
-    gaps = islands.select("station", "network", F.lag("piece_end").over(order).alias("gap_start"),
-                          F.col("piece_start").alias("gap_end"))
-    gaps = gaps.filter(F.col("gap_start").isNotNull()).withColumn(
-        "gap_s", seconds_between(F.col("gap_end"), F.col("gap_start")))
+    """Uncovered spans longer than ``threshold_s`` between a station's first and last file.
+
+    Gaps inside a day lie between consecutive islands of that day, found
+    with a window per (station, network, day).  Gaps across midnight lie
+    between the last coverage of one covered day and the first coverage of
+    the next; those come from a summary with one row per covered day, so the
+    per-station window sees days, never files.
+    """
+    islands = daily_islands(current)
+    in_day = Window.partitionBy("station", "network", "day").orderBy("piece_start")
+    within = islands.select("station", "network", F.lag("piece_end").over(in_day).alias("gap_start"),
+                            F.col("piece_start").alias("gap_end"))
+    days = islands.groupBy("station", "network", "day").agg(F.min("piece_start").alias("first_start"),
+                                                            F.max("piece_end").alias("last_end"))
+    by_day = Window.partitionBy("station", "network").orderBy("day")
+    across = days.select("station", "network", F.lag("last_end").over(by_day).alias("gap_start"),
+                         F.col("first_start").alias("gap_end"))
+    gaps = within.unionByName(across).filter(F.col("gap_start").isNotNull() & (F.col("gap_end") > F.col("gap_start")))
+    gaps = gaps.withColumn("gap_s", seconds_between(F.col("gap_end"), F.col("gap_start")))
     return gaps.filter(F.col("gap_s") > F.lit(threshold_s))
 
 
