@@ -389,7 +389,7 @@ def stream_lake_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_path(spark, "stream-lake")
     store = lake_stream.run_lake_ingest(spark, tables.lake_stream(spark, data_dir), f"{root}/table",
                                         f"{root}/checkpoint")
-    current = store.read_latest("current")
+    current = lake_stream.read_current(store)
     return current if current is not None else spark.createDataFrame([], tables.schemas.LAKE)
 
 

@@ -10,8 +10,9 @@ commits it together with the batch id, so:
   because the merge keeps the maximum;
 * the final table does not depend on how the input was split into batches.
 
-The current table is rewritten per batch; at very large scale it would be
-bucketed by filename so a batch rewrites only the buckets it touches.
+The current table is stored in buckets by a hash of the filename.  A batch
+rewrites only the buckets its files fall in; the commit record carries the
+manifest that names, for every bucket, the run holding its current version.
 """
 
 from __future__ import annotations
@@ -25,21 +26,48 @@ from starcube.sources.store import TableSet
 from pyspark.sql import functions as F
 
 
+BUCKETS = 64
+
+
+def bucket_of(filename):
+    return F.pmod(F.xxhash64(filename), F.lit(BUCKETS)).cast("int")
+
+
+def read_current(store: TableSet) -> DataFrame | None:
+    """The current-lake table named by the latest commit's bucket manifest."""
+    latest = store.latest()
+    if latest is None or not latest.info.get("buckets"):
+        return None
+    paths = [f"{store.table_path(run, 'current')}/bucket={bucket}" for bucket, run in latest.info["buckets"].items()]
+    return store.spark.read.schema(LAKE).parquet(*paths)
+
+
 def upsert_batch(store: TableSet, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch into the current-lake table set."""
+    """Merge one micro-batch into the current-lake table set, bucket by bucket."""
     spark = batch.sparkSession
     latest = store.latest()
     if latest is not None and latest.info.get("batch_id", -1) >= batch_id:
         return
-    clean = tag_lake(batch).filter(F.col("reason").isNull()).select(*LAKE_COLUMNS)
-    current = store.read_latest("current")
-    if current is None:
-        current = spark.createDataFrame([], LAKE)
-    merged = latest_record_per_file(current.unionByName(clean))
-    run = store.new_run()
-    store.write(run, "current", merged)
-    store.write(run, "quarantine", lake_quarantine_full(batch))
-    store.commit(run, batch_id=batch_id, tables=["current", "quarantine"])
+    manifest = dict(latest.info.get("buckets", {})) if latest is not None else {}
+    batch = batch.persist()
+    try:
+        clean = tag_lake(batch).filter(F.col("reason").isNull()).select(*LAKE_COLUMNS)
+        touched = sorted(r.bucket for r in clean.select(bucket_of(F.col("filename")).alias("bucket")).distinct()
+                         .collect())
+        run = store.new_run()
+        if touched:
+            stored = [f"{store.table_path(manifest[str(b)], 'current')}/bucket={b}" for b in touched
+                      if str(b) in manifest]
+            previous = (spark.read.schema(LAKE).parquet(*stored) if stored
+                        else spark.createDataFrame([], LAKE))
+            merged = latest_record_per_file(previous.unionByName(clean))
+            (merged.withColumn("bucket", bucket_of(F.col("filename"))).write.mode("overwrite")
+             .partitionBy("bucket").parquet(store.table_path(run, "current")))
+            manifest.update({str(b): run for b in touched})
+        store.write(run, "quarantine", lake_quarantine_full(batch))
+        store.commit(run, batch_id=batch_id, buckets=manifest, tables=["quarantine"])
+    finally:
+        batch.unpersist()
 
 
 def run_lake_ingest(spark: SparkSession, stream: DataFrame, table_root: str, checkpoint: str) -> TableSet:

@@ -35,7 +35,7 @@ def test_lake_ingest_equals_batch_and_restart_adds_nothing(spark, small_dir):
     store = lake_stream.run_lake_ingest(spark, tables.lake_stream(spark, landing), f"{root}/table", f"{root}/ck")
     assert store.latest() == first
     want = lake_reports.latest_record_per_file(cleaning.clean_lake(tables.read_lake_raw(spark, small_dir)))
-    got = store.read_latest("current")
+    got = lake_stream.read_current(store)
     assert as_multiset(got.collect()) == as_multiset(want.collect())
 
 
