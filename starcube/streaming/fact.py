@@ -18,11 +18,16 @@ from pyspark.sql import functions as F
 from starcube.operators.cleaning import tag_lake
 from starcube.operators.fact import core_fact, kept_pairs, matched_pairs, overflow_pairs
 from starcube.sources.schemas import LAKE_COLUMNS
+from starcube.sources.tables import spread
 
 
 def fact_outputs(batch: DataFrame, registry: DataFrame) -> dict:
     """Fact rows, size overflows and rejected rows of one batch of raw lake rows."""
-    tagged = tag_lake(batch)
+    return outputs_of_tagged(tag_lake(batch), registry)
+
+
+def outputs_of_tagged(tagged: DataFrame, registry: DataFrame) -> dict:
+    """Fact rows, size overflows and rejected rows of parsed lake rows."""
     clean = tagged.filter(F.col("reason").isNull()).select(*LAKE_COLUMNS)
     pairs = matched_pairs(clean, registry)
     return {
@@ -34,12 +39,12 @@ def fact_outputs(batch: DataFrame, registry: DataFrame) -> dict:
 
 def write_batch(batch: DataFrame, batch_id: int, registry: DataFrame, out_root: str) -> None:
     """Write one micro-batch's outputs to folders named by its id, replacing a replay's."""
-    batch = batch.persist()
+    tagged = tag_lake(spread(batch)).persist()
     try:
-        for name, df in fact_outputs(batch, registry).items():
+        for name, df in outputs_of_tagged(tagged, registry).items():
             df.write.mode("overwrite").parquet(f"{out_root}/{name}/batch={batch_id}")
     finally:
-        batch.unpersist()
+        tagged.unpersist()
 
 
 def run_fact_stream(spark: SparkSession, stream: DataFrame, registry: DataFrame, out_root: str,

@@ -19,10 +19,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starcube.operators.cleaning import lake_quarantine_full, tag_lake
+from starcube.operators.cleaning import tag_lake
 from starcube.operators.lake_reports import latest_record_per_file
 from starcube.sources.schemas import LAKE, LAKE_COLUMNS
 from starcube.sources.store import TableSet
+from starcube.sources.tables import spread
 from pyspark.sql import functions as F
 
 
@@ -49,9 +50,9 @@ def upsert_batch(store: TableSet, batch: DataFrame, batch_id: int) -> None:
     if latest is not None and latest.info.get("batch_id", -1) >= batch_id:
         return
     manifest = dict(latest.info.get("buckets", {})) if latest is not None else {}
-    batch = batch.persist()
+    tagged = tag_lake(spread(batch)).persist()
     try:
-        clean = tag_lake(batch).filter(F.col("reason").isNull()).select(*LAKE_COLUMNS)
+        clean = tagged.filter(F.col("reason").isNull()).select(*LAKE_COLUMNS)
         touched = sorted(r.bucket for r in clean.select(bucket_of(F.col("filename")).alias("bucket")).distinct()
                          .collect())
         run = store.new_run()
@@ -64,10 +65,10 @@ def upsert_batch(store: TableSet, batch: DataFrame, batch_id: int) -> None:
             (merged.withColumn("bucket", bucket_of(F.col("filename"))).write.mode("overwrite")
              .partitionBy("bucket").parquet(store.table_path(run, "current")))
             manifest.update({str(b): run for b in touched})
-        store.write(run, "quarantine", lake_quarantine_full(batch))
+        store.write(run, "quarantine", tagged.filter(F.col("reason").isNotNull()).drop("start_ts", "end_ts"))
         store.commit(run, batch_id=batch_id, buckets=manifest, tables=["quarantine"])
     finally:
-        batch.unpersist()
+        tagged.unpersist()
 
 
 def run_lake_ingest(spark: SparkSession, stream: DataFrame, table_root: str, checkpoint: str) -> TableSet:
