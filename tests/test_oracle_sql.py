@@ -1,4 +1,4 @@
-"""Each job that has reference SQL returns exactly what DuckDB computes from it."""
+"""Each job that has DuckDB SQL beside it returns exactly what DuckDB computes from that SQL."""
 
 from pathlib import Path
 
