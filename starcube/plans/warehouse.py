@@ -90,11 +90,21 @@ class Warehouse:
     def tables(self) -> dict:
         return {**{name: self.dims[name] for name in ALL_TABLES[:-1]}, "fact_measurement": self.fact}
 
+    @cached_property
+    def _star(self) -> DataFrame:
+        return materialize(cube.star_view(self.fact, self.dims), "star-view")
+
+    @cached_property
+    def _cube(self) -> DataFrame:
+        return materialize(cube.cube_view(self.fact, self.dims), "cube-view")
+
     def star(self) -> DataFrame:
-        return cube.star_view(self.fact, self.dims)
+        """Fact rows with provider, date, status, licence and permission attributes (written once per load)."""
+        return self._star
 
     def cube(self) -> DataFrame:
-        return cube.cube_view(self.fact, self.dims)
+        """Fact rows with the attributes of every level (written once per load); reports read only their columns."""
+        return self._cube
 
     def null_audit(self) -> DataFrame:
         return cube.null_audit({name: self.dims[name] for name in DIMENSION_TABLES})
