@@ -91,7 +91,7 @@ def unmatched_files(lake: DataFrame, registry: DataFrame) -> DataFrame:
               .when(F.col("k_known").isNull(), F.lit("unknown_station"))
               .when(F.col("start_ts").isNull(), F.lit("null_start"))
               .otherwise(F.lit("no_valid_period")))
-    return flagged.select("filename", "station", "network", "start_ts", reason.alias("reason"))
+    return flagged.select("filename", "station", "network", "start_ts", reason.alias("reason"), "npts")
 
 
 def handover_fanout(lake: DataFrame, registry: DataFrame, minimum: int = 2) -> DataFrame:
@@ -106,3 +106,17 @@ def handover_fanout(lake: DataFrame, registry: DataFrame, minimum: int = 2) -> D
                .groupBy("filename", "start_ts", "station", "network").agg(F.count(F.lit(1)).alias("matches")))
     return (counted.groupBy("filename", "start_ts").agg(F.max("matches").alias("matches"))
             .filter(F.col("matches") >= minimum))
+
+
+def unmatched_volume(unmatched: DataFrame) -> DataFrame:
+    """Files, rows and samples per (station, network, reason) that never reach the fact.
+
+    Ranks the registry gaps by how much recorded data they keep out of the
+    warehouse.
+    """
+    return unmatched.groupBy("station", "network", "reason").agg(
+        F.count_distinct("filename").alias("files"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum("npts").cast("bigint").alias("total_npts"),
+        F.min("start_ts").alias("first_start"),
+        F.max("start_ts").alias("last_start"))

@@ -95,7 +95,13 @@ def validity_join_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_lake_files(spark: SparkSession, data_dir: str) -> DataFrame:
     w = load(spark, data_dir)
-    return matching.unmatched_files(w.lake, w.registry)
+    return matching.unmatched_files(w.lake, w.registry).drop("npts")
+
+
+def unmatched_volume_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recorded data kept out of the fact, per station, network and reason."""
+    w = load(spark, data_dir)
+    return matching.unmatched_volume(matching.unmatched_files(w.lake, w.registry))
 
 
 def handover_fanout_files(spark: SparkSession, data_dir: str) -> DataFrame:
