@@ -138,7 +138,7 @@ def cube_view(fact: DataFrame, dims: dict) -> DataFrame:
     strategy is left to Spark's size estimates.
     """
     time = dims["dim_start_time"].filter(F.col("start_time_key").isNotNull()).select(
-        "start_time_key", "hour", "minute", "second")
+        "start_time_key", F.col("ts").alias("start_ts"), "hour", "minute", "second")
     date = dims["dim_start_date"].filter(F.col("start_date_key").isNotNull()).select(
         "start_date_key", "year", "month", "day")
     provider = first_member(dims["dim_provider"], "provider_key").select(
@@ -157,6 +157,16 @@ def cube_view(fact: DataFrame, dims: dict) -> DataFrame:
 # --- aggregation -----------------------------------------------------------------
 
 
+def configuration_usage(view: DataFrame) -> DataFrame:
+    """Fact rows, files, samples and first and last recording per equipment period."""
+    return view.groupBy("configuration_key", "sensor", "sensor_type", "sensor_serial", "das", "das_serial").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.count_distinct("object_id").alias("files"),
+        F.sum("npts").cast("bigint").alias("total_npts"),
+        F.min("start_ts").alias("first_start"),
+        F.max("start_ts").alias("last_start"))
+
+
 def measure_columns() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("fact_rows"),

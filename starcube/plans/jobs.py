@@ -261,6 +261,11 @@ def one_level_dimension_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.one_level_totals(load(spark, data_dir).cube())
 
 
+def configuration_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much recorded data each equipment period carries, and when."""
+    return cube.configuration_usage(load(spark, data_dir).cube())
+
+
 def check_cube_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     w = load(spark, data_dir)
     return cube.cardinality_breaches(w.fact, w.dims)
