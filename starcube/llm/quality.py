@@ -65,7 +65,7 @@ def fit_likeness(docs: DataFrame, labels: DataFrame, sample: int = 20_000, smoot
 
     counted = (labelled_texts(docs, labels.filter("quality = 1"), "quality", sample)
                .mapInArrow(count, "bucket int, trusted long, raw long")
-               .groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw")).toPandas())
+               .groupBy("bucket").agg(F.sum("trusted").alias("trusted"), F.sum("raw").alias("raw")).toArrow())
     totals = np.full((2, 1 << _BUCKET_BITS), smoothing)
     totals[0][counted["bucket"]] += counted["trusted"]
     totals[1][counted["bucket"]] += counted["raw"]

@@ -85,7 +85,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 30_000, prior
     counted = (labelled_texts(docs, labels.filter("toxic in (0, 1)"), "toxic", sample).dropna()
                .withColumn("family", family("text")).dropDuplicates(["family", "label"]).select("text", "label")
                .mapInArrow(count, "word int, clean long, toxic long")
-               .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toPandas())
+               .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
     seen = np.zeros((2, (1 << _BITS) + 1))
     seen[0][counted["word"]], seen[1][counted["word"]] = counted["clean"], counted["toxic"]
     documents, seen = seen[:, -1:], seen[:, :-1]
