@@ -118,9 +118,9 @@ class Words:
         self.hashes = self.arrays("words-hash")
 
     def arrays(self, name: str, *width: int) -> list[np.ndarray]:
-        """The parts of one array; a part that nothing fell in has no file."""
+        """The parts of one array; a part that nothing fell in has no file and counts as zeros, the start mark's included."""
         names = [f"{self.path}/{name}-{k}.npy" for k in range(len(self.edges))]
-        return [np.load(n, "r") if os.path.exists(n) else np.zeros((size, *width), np.uint64) for n, size in zip(names, self.sizes)]
+        return [np.load(n, "r") if os.path.exists(n) else np.zeros((size + len(width), *width), np.uint64) for n, size in zip(names, self.sizes)]
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each of the sorted ``hashes``, or -1."""

@@ -32,6 +32,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starcube.llm.texts import LOWER, Flat, mix, slices, text_shingles
 from starcube.operators.graph import connected_components
@@ -43,6 +44,9 @@ BANDS, ROWS = 32, 6
 LEAST_AGREEMENT = 0.70
 IDS_TO_BROADCAST = 1_000_000
 
+_PRINT = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("low", T.LongType()), T.StructField("high", T.LongType()),
+                       T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType())])
+
 
 def super_minhash(shingles: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
     """The signature of each of ``count`` sets, one row each; ``owner`` says which set a shingle is of."""
@@ -78,7 +82,7 @@ def _fingerprints(part: pa.Array) -> list[pa.Array]:
             pa.array([row.tobytes() for row in signatures.astype(np.uint8)], pa.binary())]
 
 
-@F.arrow_udf("struct<n_shingles:long,low:long,high:long,bands:array<long>,sketch:binary>")
+@F.arrow_udf(_PRINT)
 def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Size and identity of each text's set, its band keys, and the low byte of each signature slot."""
     for batch in batches:
@@ -88,7 +92,7 @@ def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             ("n_shingles", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())]))
 
 
-@F.arrow_udf("array<long>")
+@F.arrow_udf(T.ArrayType(T.LongType()))
 def shingle_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         rows = []
@@ -99,7 +103,7 @@ def shingle_set(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(rows, pa.list_(pa.int64()))
 
 
-@F.arrow_udf("double")
+@F.arrow_udf(T.DoubleType())
 def agreement(a: pa.Array, b: pa.Array) -> pa.Array:
     """The share of slots in which two sketches agree."""
     left, right = (np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(-1, SLOTS) for x in (a, b))

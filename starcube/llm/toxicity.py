@@ -96,7 +96,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 30_000, prior
     odds = np.log(rate / np.maximum(1e-9, 1 - rate))
     scores = odds[1] - odds[0] - margin * np.sqrt((1 / (seen + expected)).sum(axis=0))
     scores = np.where(scores >= least, scores, -cost)
-    common, low, high = rate[0] / rate[0].sum(), 0.0, 1.0
+    common, low, high = seen[0] / seen[0].sum(), 0.0, 1.0
     for _ in range(40):
         middle = (low + high) / 2
         low, high = (middle, high) if (common * np.exp(middle * scores)).sum() < 1 else (low, middle)
