@@ -114,44 +114,42 @@ def first_member(dimension: DataFrame, key: str) -> DataFrame:
             .select(key, *[F.col("_m." + c).alias(c) for c in others]))
 
 
-def star_view(fact: DataFrame, dims: dict) -> DataFrame:
-    """Each fact row with its provider, start date, status, licence and permissions attributes."""
-    provider = first_member(dims["dim_provider"], "provider_key").select("provider_key", "station", "network_name",
-                                                                         "city", "state")
-    date = first_member(dims["dim_start_date"], "start_date_key").select("start_date_key", "year", "month")
-    status = first_member(dims["dim_status"], "status_key")
-    licence = first_member(dims["dim_licence"], "licence_key").select("licence_key", "licence_type")
-    permissions = first_member(dims["dim_permissions"], "permissions_key")
-    joined = (fact.join(provider, "provider_key", "left").join(date, "start_date_key", "left")
-              .join(F.broadcast(status), "status_key", "left").join(F.broadcast(licence), "licence_key", "left")
-              .join(F.broadcast(permissions), "permissions_key", "left"))
-    return joined.select("station", "network_name", "city", "state", "year", "month", "status", "licence_type",
-                         "required_role", "anonymize", "npts", "size", "sampling_rate", "object_id")
+# For each fact key: its dimension and the attributes that the star view and the cube view show.
+_VIEWED = {
+    "provider_key": ("dim_provider", ("station", "network_name", "city", "state"), ("country", "locality")),
+    "start_date_key": ("dim_start_date", ("year", "month"), ("day",)),
+    "status_key": ("dim_status", ("status",), ()),
+    "licence_key": ("dim_licence", ("licence_type",), ()),
+    "permissions_key": ("dim_permissions", ("required_role", "anonymize"), ()),
+    "configuration_key": ("dim_configuration", (), ("sensor", "sensor_type", "sensor_serial", "das", "das_serial")),
+    "start_time_key": ("dim_start_time", (), ("ts", "hour", "minute", "second")),
+}
 
 
-def cube_view(fact: DataFrame, dims: dict) -> DataFrame:
-    """Each fact row with the attributes of every level of every dimension.
+def _with_members(fact: DataFrame, dims: dict, whole: bool) -> DataFrame:
+    """``fact`` with the attributes of the members it links to, for the keys it has.
 
-    Status, licence and permissions dimensions hold a fixed handful of
-    members, so they are broadcast.  Provider, date and configuration grow
-    with stations and days, and time grows with the lake, so their join
-    strategy is left to Spark's size estimates.
+    Each key has one member, so Spark leaves out the joins whose attributes a
+    report doesn't use.  Join strategies are left to Spark's size estimates.
     """
-    time = dims["dim_start_time"].filter(F.col("start_time_key").isNotNull()).select(
-        "start_time_key", F.col("ts").alias("start_ts"), "hour", "minute", "second")
-    date = dims["dim_start_date"].filter(F.col("start_date_key").isNotNull()).select(
-        "start_date_key", "year", "month", "day")
-    provider = first_member(dims["dim_provider"], "provider_key").select(
-        "provider_key", "country", "state", "city", "locality", "station", "network_name")
-    configuration = first_member(dims["dim_configuration"].drop("provider_key"), "configuration_key").select(
-        "configuration_key", "sensor", "sensor_type", "sensor_serial", "das", "das_serial")
-    status = first_member(dims["dim_status"], "status_key")
-    licence = first_member(dims["dim_licence"], "licence_key").select("licence_key", "licence_type")
-    permissions = first_member(dims["dim_permissions"], "permissions_key")
-    return (fact.join(time, "start_time_key", "left").join(date, "start_date_key", "left")
-            .join(provider, "provider_key", "left").join(configuration, "configuration_key", "left")
-            .join(F.broadcast(status), "status_key", "left").join(F.broadcast(licence), "licence_key", "left")
-            .join(F.broadcast(permissions), "permissions_key", "left"))
+    for key, (name, shown, more) in _VIEWED.items():
+        columns = shown + more if whole else shown
+        if key in fact.columns and columns:
+            dimension = dims[name]
+            dimension = dimension.drop("provider_key") if name == "dim_configuration" else dimension
+            fact = fact.join(first_member(dimension, key).select(key, *columns), key, "left")
+    return fact.withColumnRenamed("ts", "start_ts")
+
+
+def star_view(fact: DataFrame, dims: dict) -> DataFrame:
+    """Each fact row with its provider, start date, status, licence and permissions attributes, as far as it has their keys."""
+    shown = [c for key, (_, columns, _) in _VIEWED.items() if key in fact.columns for c in columns]
+    return _with_members(fact, dims, whole=False).select(*shown, "npts", "size", "sampling_rate", "object_id")
+
+
+def cube_view(fact: DataFrame, dims: dict) -> DataFrame:
+    """Each fact row with the attributes of every level of the dimensions it has keys of."""
+    return _with_members(fact, dims, whole=True)
 
 
 # --- aggregation -----------------------------------------------------------------

@@ -37,8 +37,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     are linked with no other node, and null ones, are left out.
     """
     a, b = links.columns
-    links = materialize(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
-                        .filter(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct(), "links")
+    links = materialize(links.filter(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
+                        .distinct(), "links")
 
     def state(table: DataFrame) -> tuple:
         row = table.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()

@@ -90,30 +90,13 @@ def sampling_mismatches(current: DataFrame, rate_tolerance: float = 1e-6) -> Dat
                            "delta", "sampling_rate", "npts"))
 
 
-def exact_small_distinct(rows: DataFrame, group: list[str], item: str, estimate: DataFrame, bound: float) -> DataFrame:
-    """Replace estimates at or below ``bound`` by exact distinct counts.
+def approx_distinct(rows: DataFrame, group: list[str], item: str, name: str) -> DataFrame:
+    """Distinct ``item`` count per group, by a theta sketch of up to 2^14 hashes.
 
-    Only the rows of small groups are shuffled for the exact count, and a
-    small group is small by definition, so the extra work stays small.
+    Groups with fewer distinct items than the sketch holds are exact; the
+    others are within about one percent.
     """
-    small = estimate.filter(F.col("_est") <= F.lit(bound)).select(*group)
-    small_rows = rows.join(small, [rows[g].eqNullSafe(small[g]) for g in group], "left_semi")
-    exact = (small_rows.select(*group, item).dropDuplicates().groupBy(*group)
-             .agg(F.count(F.lit(1)).cast("double").alias("_exact")))
-    joined = estimate.join(exact, [estimate[g].eqNullSafe(exact[g]) for g in group], "left")
-    return joined.select(*[estimate[g] for g in group],
-                         F.coalesce(F.col("_exact"), F.col("_est")).alias("_value"))
-
-
-def approx_distinct(rows: DataFrame, group: list[str], item: str, name: str, rsd: float = 0.01,
-                    exact_below: float = 200.0) -> DataFrame:
-    """Distinct ``item`` count per group: HyperLogLog++, exact for small groups.
-
-    Groups whose sketch estimate is at most ``exact_below`` are counted
-    exactly, so counts up to a few hundred carry no estimation error.
-    """
-    estimate = rows.groupBy(*group).agg(F.approx_count_distinct(item, rsd).cast("double").alias("_est"))
-    return exact_small_distinct(rows, group, item, estimate, exact_below).withColumnRenamed("_value", name)
+    return rows.groupBy(*group).agg(F.theta_sketch_estimate(F.theta_sketch_agg(item, 14)).cast("double").alias(name))
 
 
 def distinct_files_per_station_month(lake: DataFrame) -> DataFrame:
@@ -124,5 +107,5 @@ def distinct_files_per_station_month(lake: DataFrame) -> DataFrame:
 
 
 def distinct_stations_per_state(star: DataFrame) -> DataFrame:
-    rows = star.select("state", F.struct("station", "network_name").alias("_station"))
+    rows = star.select("state", F.to_json(F.struct("station", "network_name")).alias("_station"))
     return approx_distinct(rows, ["state"], "_station", "stations_est")

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcube.functions.parsing import INT32_MAX, size_needed
+from starcube.functions.terms import escape_literal
 from starcube.operators import cleaning, components, cube, intervals, lake_reports, matching, triples
 from starcube.operators import fact as fact_ops
 from starcube.operators import registry as registry_ops
 from starcube.plans import incremental
-from starcube.plans.warehouse import load, tagged_inputs, write_warehouse
+from starcube.plans.warehouse import load, tagged_lake, tagged_registry, write_warehouse
 from starcube.session import configure, fresh_path
 from starcube.sources import graph_files, tables
 from starcube.sources.schemas import LAKE_COLUMNS, REGISTRY_COLUMNS
@@ -35,7 +36,7 @@ from starcube.streaming import lake as lake_stream
 def ingest_lake_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw lake, store it with its quarantine, and return the clean rows."""
     configure(spark)
-    tagged, _ = tagged_inputs(spark, data_dir)
+    tagged = tagged_lake(spark, data_dir)
     store = TableSet(spark, fresh_path(spark, "lake"))
     run = store.new_run()
     store.write(run, "lake", cleaning.accepted(tagged, LAKE_COLUMNS))
@@ -47,7 +48,7 @@ def ingest_lake_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the raw registry, store it with its quarantine, and return the clean rows."""
     configure(spark)
-    _, tagged = tagged_inputs(spark, data_dir)
+    tagged = tagged_registry(spark, data_dir)
     store = TableSet(spark, fresh_path(spark, "registry"))
     run = store.new_run()
     store.write(run, "registry", cleaning.accepted(tagged, REGISTRY_COLUMNS))
@@ -58,13 +59,13 @@ def ingest_station_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_lake_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    tagged, _ = tagged_inputs(spark, data_dir)
+    tagged = tagged_lake(spark, data_dir)
     return cleaning.rejected(tagged).select("filename", "starttime", "endtime", "received_at", "reason")
 
 
 def quarantine_registry_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     configure(spark)
-    _, tagged = tagged_inputs(spark, data_dir)
+    tagged = tagged_registry(spark, data_dir)
     return cleaning.rejected(tagged).select("station", "network", "from_raw", "reason")
 
 
@@ -207,7 +208,7 @@ def fact_star_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded volume and mean sampling rate per state and start month."""
-    star = load(spark, data_dir).star()
+    star = load(spark, data_dir).star(labels=False)
     return star.groupBy("state", "year", "month").agg(
         F.count(F.lit(1)).alias("fact_rows"),
         F.sum("size").cast("bigint").alias("total_size"),
@@ -217,7 +218,7 @@ def volume_by_state_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_network_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, fact rows, volume and mean sampling rate per network and start month."""
-    star = load(spark, data_dir).star()
+    star = load(spark, data_dir).star(labels=False)
     return star.groupBy("network_name", "year", "month").agg(
         F.count_distinct("object_id").alias("files"),
         F.count(F.lit(1)).alias("fact_rows"),
@@ -228,7 +229,7 @@ def monthly_network_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_stations_by_volume(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k stations with the most recorded samples, ranked."""
-    star = load(spark, data_dir).star()
+    star = load(spark, data_dir).star(labels=False)
     per_station = star.groupBy("station", "network_name").agg(
         F.sum("npts").cast("bigint").alias("total_npts"), F.count_distinct("object_id").alias("files"))
     order = [F.col("total_npts").desc_nulls_last(), F.col("station").asc_nulls_last(),
@@ -240,21 +241,21 @@ def top_stations_by_volume(spark: SparkSession, data_dir: str, k: int = 10) -> D
 
 def cube_aggregate_any_levels(spark: SparkSession, data_dir: str, levels: list[str] | None = None,
                               where=None) -> DataFrame:
-    """The cube grouped at the chosen levels (default: state, year, month, status)."""
+    """The cube grouped at the chosen levels (default: state, year, month, status); no levels give the grand total."""
     view = load(spark, data_dir).cube()
-    return cube.aggregate(view, levels or ["state", "year", "month", "status"], where)
+    return cube.aggregate(view, ["state", "year", "month", "status"] if levels is None else levels, where)
 
 
 def rollup_start_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cube.rollup_time(load(spark, data_dir).cube())
+    return cube.rollup_time(load(spark, data_dir).cube(labels=False))
 
 
 def rollup_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cube.rollup_date(load(spark, data_dir).cube())
+    return cube.rollup_date(load(spark, data_dir).cube(labels=False))
 
 
 def rollup_provider_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cube.rollup_provider(load(spark, data_dir).cube())
+    return cube.rollup_provider(load(spark, data_dir).cube(labels=False))
 
 
 def one_level_dimension_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,7 +264,7 @@ def one_level_dimension_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def configuration_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much recorded data each equipment period carries, and when."""
-    return cube.configuration_usage(load(spark, data_dir).cube())
+    return cube.configuration_usage(load(spark, data_dir).cube(labels=False))
 
 
 def check_cube_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -308,7 +309,7 @@ def approx_distinct_files_per_station_month(spark: SparkSession, data_dir: str)
 
 
 def approx_distinct_stations_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lake_reports.distinct_stations_per_state(load(spark, data_dir).star())
+    return lake_reports.distinct_stations_per_state(load(spark, data_dir).star(labels=False))
 
 
 def sampling_metadata_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,7 +447,7 @@ def write_turtle_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     graph = _features_graph(spark, data_dir)
     path = fresh_path(spark, "features-turtle")
     graph_files.write_turtle(graph, path)
-    return spark.read.text(path, wholetext=False).withColumnRenamed("value", "line")
+    return spark.read.option("lineSep", "\n\n").text(path).withColumnRenamed("value", "block")
 
 
 def provider_member_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -462,7 +463,9 @@ def time_member_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_attribute_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return triples.one_level_member_triples(load(spark, data_dir).dims)
+    """Members and attributes of the one-level dimensions, with literals escaped for quoting."""
+    found = triples.one_level_member_triples(load(spark, data_dir).dims)
+    return found.withColumn("object", F.when(F.col("kind") == "literal", escape_literal(F.col("object"))).otherwise(F.col("object")))
 
 
 def observation_triples(spark: SparkSession, data_dir: str) -> DataFrame:

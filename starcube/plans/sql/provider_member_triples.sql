@@ -36,7 +36,7 @@ UNION ALL SELECT 'http://example.org/dw/member/station/' || provider_key AS subj
 UNION ALL SELECT 'http://example.org/dw/member/station/' || provider_key AS subject, 'http://example.org/dw_ontology#latitude' AS predicate, CASE WHEN latitude IS NULL OR isnan(CAST(latitude AS DOUBLE)) OR isinf(CAST(latitude AS DOUBLE)) THEN NULL ELSE CAST(latitude AS VARCHAR) END AS object, 'literal' AS kind, 'http://www.w3.org/2001/XMLSchema#decimal' AS datatype, CAST(NULL AS VARCHAR) AS lang FROM provider_first
 UNION ALL SELECT 'http://example.org/dw/member/station/' || provider_key AS subject, 'http://example.org/dw_ontology#longitude' AS predicate, CASE WHEN longitude IS NULL OR isnan(CAST(longitude AS DOUBLE)) OR isinf(CAST(longitude AS DOUBLE)) THEN NULL ELSE CAST(longitude AS VARCHAR) END AS object, 'literal' AS kind, 'http://www.w3.org/2001/XMLSchema#decimal' AS datatype, CAST(NULL AS VARCHAR) AS lang FROM provider_first
 UNION ALL SELECT 'http://example.org/dw/member/station/' || provider_key AS subject, 'http://example.org/dw_ontology#height' AS predicate, CASE WHEN altitude IS NULL OR isnan(CAST(altitude AS DOUBLE)) OR isinf(CAST(altitude AS DOUBLE)) THEN NULL ELSE CAST(altitude AS VARCHAR) END AS object, 'literal' AS kind, 'http://www.w3.org/2001/XMLSchema#decimal' AS datatype, CAST(NULL AS VARCHAR) AS lang FROM provider_first
-UNION ALL SELECT 'http://example.org/dw/member/station/' || provider_key AS subject, 'http://example.org/dw_ontology#inLocal' AS predicate, 'http://example.org/dw/member/' || 'locality/' || sha256(to_json([country, state, city, locality])) AS object, 'iri' AS kind, CAST(NULL AS VARCHAR) AS datatype, CAST(NULL AS VARCHAR) AS lang FROM provider_first
+UNION ALL SELECT 'http://example.org/dw/member/station/' || provider_key AS subject, 'http://example.org/dw_ontology#inLocal' AS predicate, 'http://example.org/dw/member/' || 'locality/' || sha256(to_json([country, state, city, locality])) AS object, 'iri' AS kind, CAST(NULL AS VARCHAR) AS datatype, CAST(NULL AS VARCHAR) AS lang FROM keyed
 UNION ALL SELECT 'http://example.org/dw/member/' || 'locality/' || sha256(to_json([country, state, city, locality])) AS subject, 'http://purl.org/qb4olap/cubes#memberOf' AS predicate, 'http://example.org/dw_ontology#LevelLocality' AS object, 'iri' AS kind, CAST(NULL AS VARCHAR) AS datatype, CAST(NULL AS VARCHAR) AS lang FROM keyed
 UNION ALL SELECT 'http://example.org/dw/member/' || 'locality/' || sha256(to_json([country, state, city, locality])) AS subject, 'http://example.org/dw_ontology#locality' AS predicate, locality AS object, 'literal' AS kind, 'http://www.w3.org/2001/XMLSchema#string' AS datatype, CAST(NULL AS VARCHAR) AS lang FROM keyed
 UNION ALL SELECT 'http://example.org/dw/member/' || 'locality/' || sha256(to_json([country, state, city, locality])) AS subject, 'http://example.org/dw_ontology#inCity' AS predicate, 'http://example.org/dw/member/' || 'city/' || sha256(to_json([country, state, city])) AS object, 'iri' AS kind, CAST(NULL AS VARCHAR) AS datatype, CAST(NULL AS VARCHAR) AS lang FROM keyed

@@ -8,6 +8,7 @@ cleaned inputs.  :func:`write_warehouse` writes all tables as one commit.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -53,14 +54,33 @@ class Warehouse:
     """
 
     spark: SparkSession
-    lake: DataFrame
-    registry: DataFrame
+    read_lake: Callable[[], DataFrame]
+    read_registry: Callable[[], DataFrame]
     params: dict = field(default_factory=dict)
 
+    @cached_property
+    def lake(self) -> DataFrame:
+        return self.read_lake()
+
+    @cached_property
+    def registry(self) -> DataFrame:
+        return self.read_registry()
+
     @cached_property
     def labelled(self) -> DataFrame:
         return fact_ops.labelled_pairs(self.lake, self.registry, **self.params)
 
+    @cached_property
+    def labels(self) -> DataFrame:
+        """The few distinct labels that the fact carries, shared by the label dimensions."""
+        columns = ["status", "licence_type", "required_role", "anonymize", "collection_date", "collection_ts"]
+        return materialize(self.labelled.select(*columns).distinct(), "labels")
+
+    @cached_property
+    def measured(self) -> DataFrame:
+        """Fact rows without labels, which need no order over the whole fact."""
+        return fact_ops.core_fact(fact_ops.kept_pairs(fact_ops.matched_pairs(self.lake, self.registry)))
+
     @cached_property
     def fact(self) -> DataFrame:
         return materialize(fact_ops.fact_from_labelled(self.labelled), "fact-measurement")
@@ -79,95 +99,75 @@ class Warehouse:
             "dim_end_date": lambda: dims.date_dimension(self.lake, "end"),
             "dim_start_time": lambda: dims.time_dimension(self.lake, "start"),
             "dim_end_time": lambda: dims.time_dimension(self.lake, "end"),
-            "dim_collection_date": lambda: dims.collection_date_dimension(s, self.labelled),
-            "dim_collection_time": lambda: dims.collection_time_dimension(s, self.labelled),
-            "dim_status": lambda: dims.status_dimension(s, self.labelled),
-            "dim_licence": lambda: dims.licence_dimension(s, self.labelled),
-            "dim_permissions": lambda: dims.permissions_dimension(s, self.labelled),
+            "dim_collection_date": lambda: dims.collection_date_dimension(s, self.labels),
+            "dim_collection_time": lambda: dims.collection_time_dimension(s, self.labels),
+            "dim_status": lambda: dims.status_dimension(s, self.labels),
+            "dim_licence": lambda: dims.licence_dimension(s, self.labels),
+            "dim_permissions": lambda: dims.permissions_dimension(s, self.labels),
             "dim_data_object": lambda: dims.data_object_dimension(self.lake),
         })
 
     def tables(self) -> dict:
         return {**{name: self.dims[name] for name in ALL_TABLES[:-1]}, "fact_measurement": self.fact}
 
-    @cached_property
-    def _star(self) -> DataFrame:
-        return materialize(cube.star_view(self.fact, self.dims), "star-view")
-
-    @cached_property
-    def _cube(self) -> DataFrame:
-        return materialize(cube.cube_view(self.fact, self.dims), "cube-view")
-
-    def star(self) -> DataFrame:
-        """Fact rows with provider, date, status, licence and permission attributes (written once per load)."""
-        return self._star
+    def star(self, labels: bool = True) -> DataFrame:
+        """Fact rows with provider, date, status, licence and permission attributes; without ``labels``, the first two only."""
+        return cube.star_view(self.fact if labels else self.measured, self.dims)
 
-    def cube(self) -> DataFrame:
-        """Fact rows with the attributes of every level (written once per load); reports read only their columns."""
-        return self._cube
+    def cube(self, labels: bool = True) -> DataFrame:
+        """Fact rows with the attributes of every level; without ``labels``, of those that need none."""
+        return cube.cube_view(self.fact if labels else self.measured, self.dims)
 
     def null_audit(self) -> DataFrame:
         return cube.null_audit({name: self.dims[name] for name in DIMENSION_TABLES})
 
 
-_CLEANED: dict = {}
 _TAGGED: dict = {}
 _LOADS: dict = {}
 
 
-def _input_signature(spark: SparkSession, paths: list[str]) -> tuple:
-    """(path, length, modification time) of every file under ``paths``."""
+def _input_signature(spark: SparkSession, path: str) -> tuple:
+    """(path, length, modification time) of every file under ``path``."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    out = []
-    for path in paths:
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(conf)
-        files = fs.listFiles(hpath, True)
-        while files.hasNext():
-            status = files.next()
-            out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    files, out = hpath.getFileSystem(conf).listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
     return tuple(sorted(out))
 
 
-def tagged_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Raw lake and registry rows, parsed once, with their rejection reason (null when clean)."""
-    cleaned_inputs(spark, data_dir)
-    return _TAGGED[_signature_key(spark, data_dir)]
+def _tagged(spark: SparkSession, data_dir: str, name: str, parse: Callable[[], DataFrame]) -> DataFrame:
+    """One raw input, parsed and written on first use in a session, and again only when its files change."""
+    key = (spark.sparkContext.applicationId, _input_signature(spark, tables.table_path(data_dir, name)))
+    if key not in _TAGGED:
+        _TAGGED[key] = materialize(parse(), f"tagged-{name}")
+    return _TAGGED[key]
 
 
-def _signature_key(spark: SparkSession, data_dir: str) -> tuple:
-    paths = [tables.table_path(data_dir, "metadatalake"), tables.table_path(data_dir, "data_provider")]
-    return (spark.sparkContext.applicationId, _input_signature(spark, paths))
+def tagged_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lake rows, parsed, with their rejection reason (null when clean)."""
+    return _tagged(spark, data_dir, "metadatalake", lambda: cleaning.tag_lake(tables.read_lake_raw(spark, data_dir)))
 
 
-def cleaned_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The cleaned lake and registry of ``data_dir``, written once per session and input version.
-
-    Raw rows are parsed once and written, with their rejection reason, to
-    the shared folder; clean rows are the stored rows without a reason, so
-    the raw text is parsed once for all the tables built from it, and
-    lineage stops at the stored table.  Later jobs of the same session over the
-    same, unchanged input files reuse those tables.
-    """
-    key = _signature_key(spark, data_dir)
-    if key not in _CLEANED:
-        tagged_lake = materialize(cleaning.tag_lake(tables.read_lake_raw(spark, data_dir)), "tagged-lake")
-        tagged_registry = materialize(cleaning.tag_registry(tables.read_registry_raw(spark, data_dir)),
-                                      "tagged-registry")
-        _TAGGED[key] = (tagged_lake, tagged_registry)
-        _CLEANED[key] = (cleaning.accepted(tagged_lake, LAKE_COLUMNS),
-                         cleaning.accepted(tagged_registry, REGISTRY_COLUMNS))
-    return _CLEANED[key]
+def tagged_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw registry rows, parsed, with their rejection reason (null when clean)."""
+    return _tagged(spark, data_dir, "data_provider", lambda: cleaning.tag_registry(tables.read_registry_raw(spark, data_dir)))
 
 
 def load(spark: SparkSession, data_dir: str, **params) -> Warehouse:
-    """The warehouse load over ``data_dir``: one per session, input version and parameters."""
+    """The warehouse load over ``data_dir``; each input is read when a table first needs it.
+
+    Loads are kept per session, input version and parameters.
+    """
     configure(spark)
-    lake, registry = cleaned_inputs(spark, data_dir)
-    key = (id(lake), id(registry), tuple(sorted(params.items())))
+    versions = tuple(_input_signature(spark, tables.table_path(data_dir, n)) if tables.exists(spark, data_dir, n) else None
+                     for n in ("metadatalake", "data_provider"))
+    key = (spark.sparkContext.applicationId, data_dir, versions, tuple(sorted(params.items())))
     if key not in _LOADS:
-        _LOADS[key] = Warehouse(spark, lake, registry, params)
+        _LOADS[key] = Warehouse(spark, lambda: cleaning.accepted(tagged_lake(spark, data_dir), LAKE_COLUMNS),
+                                lambda: cleaning.accepted(tagged_registry(spark, data_dir), REGISTRY_COLUMNS), params)
     return _LOADS[key]
 
 

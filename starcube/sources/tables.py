@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     schema's names.
     """
     if fmt == "parquet":
-        return spread(spark.read.schema(schema).parquet(path))
+        return spark.read.schema(schema).parquet(path)
     if fmt != "csv":
         raise ValueError(f"unsupported format: {fmt}")
     raw = spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
@@ -35,21 +35,6 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     ])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the session's cores when it has fewer partitions.
-
-    A file written as one row group is read by one task, and parsing its
-    text would then run on one core.  Rows are hash-partitioned on all their
-    columns, which needs no sort (a round-robin split sorts each partition
-    first).  Large inputs have many files and row groups and are returned
-    unchanged, without an extra shuffle.
-    """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism, *df.columns)
-    return df
-
-
 def read_logical_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a source as a logical table: names ignore case, values are trimmed.
 
@@ -79,6 +64,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def exists(spark: SparkSession, data_dir: str, name: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def read_lake_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table_path(data_dir, "metadatalake"), schemas.LAKE_RAW)
 
@@ -95,9 +85,9 @@ def read_weather_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_logical_table(spark, table_path(data_dir, "weather_features"), schemas.WEATHER_FEATURES)
 
 
-def lake_stream(spark: SparkSession, data_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The raw lake as a stream of the Parquet files that land in ``data_dir``."""
-    return (spark.readStream.schema(schemas.LAKE_RAW)
-            .option("pathGlobFilter", "metadatalake*.parquet")
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(data_dir))
+def lake_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The raw lake as a stream: every ``metadatalake*.parquet`` in ``data_dir``, single files and folders of part files."""
+    reader = spark.readStream.schema(schemas.LAKE_RAW)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(f"{data_dir.rstrip('/')}/metadatalake*.parquet")

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from starcube.operators.cleaning import tag_lake
 from starcube.operators.fact import core_fact, kept_pairs, matched_pairs, overflow_pairs
 from starcube.sources.schemas import LAKE_COLUMNS
-from starcube.sources.tables import spread
 
 
 def fact_outputs(batch: DataFrame, registry: DataFrame) -> dict:
@@ -39,7 +38,7 @@ def outputs_of_tagged(tagged: DataFrame, registry: DataFrame) -> dict:
 
 def write_batch(batch: DataFrame, batch_id: int, registry: DataFrame, out_root: str) -> None:
     """Write one micro-batch's outputs to folders named by its id, replacing a replay's."""
-    tagged = tag_lake(spread(batch)).persist()
+    tagged = tag_lake(batch).persist()
     try:
         for name, df in outputs_of_tagged(tagged, registry).items():
             df.write.mode("overwrite").parquet(f"{out_root}/{name}/batch={batch_id}")

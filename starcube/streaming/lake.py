@@ -23,7 +23,6 @@ from starcube.operators.cleaning import tag_lake
 from starcube.operators.lake_reports import latest_record_per_file
 from starcube.sources.schemas import LAKE, LAKE_COLUMNS
 from starcube.sources.store import TableSet
-from starcube.sources.tables import spread
 from pyspark.sql import functions as F
 
 
@@ -50,7 +49,7 @@ def upsert_batch(store: TableSet, batch: DataFrame, batch_id: int) -> None:
     if latest is not None and latest.info.get("batch_id", -1) >= batch_id:
         return
     manifest = dict(latest.info.get("buckets", {})) if latest is not None else {}
-    tagged = tag_lake(spread(batch)).persist()
+    tagged = tag_lake(batch).persist()
     try:
         clean = tagged.filter(F.col("reason").isNull()).select(*LAKE_COLUMNS)
         touched = sorted(r.bucket for r in clean.select(bucket_of(F.col("filename")).alias("bucket")).distinct()
