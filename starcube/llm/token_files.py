@@ -20,8 +20,10 @@ executor leaves no gap and no repeat.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -39,14 +41,17 @@ MAGIC = b"TOKPLANE"
 CHUNK = 1 << 16
 END_ID = 1
 _WORDS_HELD = 1 << 19
+_MARKS = re.compile(rb"(?<=[A-Za-z0-9])(?=[.,!?%&$#*|]+\s)")
 
 
 class WordEncoder:
     """Ids of texts, word by word.
 
-    The tokenizer never joins what white space parts, so the ids of a text are
-    those of its words.  Each word is encoded once and then looked up; the
-    table starts anew when it is full.
+    The tokenizer ignores case and never joins what white space parts, nor
+    letters with the marks after them, so the ids of a text are those of its
+    words in lower case, without their closing marks, and of the marks.  Each
+    is encoded once and then looked up; the table starts anew when it is full.
+    Texts that may hold special tokens ("<|...|>") are taken as they are.
     """
 
     def __init__(self, path: str):
@@ -63,15 +68,15 @@ class WordEncoder:
         """All ids, each text closed by the end id, and the number of ids of each text."""
         if len(self.places) > _WORDS_HELD:
             self.clear()
-        split = [text.split() for text in texts]
-        fresh = list({word for words in split for word in words if word not in self.places})
+        split = [(text if b"<|" in text else _MARKS.sub(b" ", text.lower())).split() for text in texts]
+        fresh = list(set().union(*split).difference(self.places))
         new = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)]
         self.places.update(zip(fresh, range(len(self.places), len(self.places) + len(fresh))))
-        self.ids = np.concatenate([self.ids, *[np.array(x, np.uint32) for x in new]])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32)])
         self.firsts = np.concatenate([self.firsts, self.firsts[-1] + np.cumsum([len(x) for x in new], dtype=np.int64)])
 
         words = np.array([len(x) for x in split])
-        places = np.fromiter((self.places[w] for x in split for w in x), np.int64, words.sum())
+        places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, words.sum())
         lengths = self.firsts[places + 1] - self.firsts[places]
         ends = np.concatenate([[0], np.cumsum(lengths)])
         within = np.arange(ends[-1]) - np.repeat(ends[:-1], lengths)
