@@ -20,7 +20,6 @@ executor leaves no gap and no repeat.
 from __future__ import annotations
 
 import os
-import re
 import uuid
 from collections.abc import Iterator
 from itertools import chain
@@ -40,8 +39,8 @@ from starcube.session import fresh_path, materialize
 MAGIC = b"TOKPLANE"
 CHUNK = 1 << 16
 END_ID = 1
-_WORDS_HELD = 1 << 19
-_MARKS = re.compile(rb"(?<=[A-Za-z0-9])(?=[.,!?%&$#*|]+\s)")
+_WORDS_HELD = 1 << 21
+_SLICE_BYTES = 8 << 20
 
 
 class WordEncoder:
@@ -51,38 +50,50 @@ class WordEncoder:
     letters with the marks after them, so the ids of a text are those of its
     words in lower case, without their closing marks, and of the marks.  Each
     is encoded once and then looked up; the table starts anew when it is full.
-    Texts that may hold special tokens ("<|...|>") are taken as they are.
+    Texts that may hold special tokens ("<|...|>") keep case and marks.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.clear()
-
-    def clear(self) -> None:
-        self.places: dict[bytes, int] = {}
-        self.ids, self.firsts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.bar, = self.tokenizer.encode("|", add_special_tokens=False).ids
+        self._clear()
+
+    def _clear(self) -> None:
+        self.words = pa.array([], pa.string())
+        self.ids, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int32)
+
+    def _learn(self, words: pa.Array) -> None:
+        """Add words to the table.  Those without a bar go through the tokenizer as long texts, with a bar after each."""
+        barred = pc.match_substring(words, "|")
+        for group, size in ((words.filter(pc.invert(barred)), 256), (words.filter(barred), 1)):
+            listed, after = group.to_pylist(), " |" if size > 1 else ""
+            texts = [" | ".join(listed[k:k + size]) + after for k in range(0, len(listed), size)]
+            found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            ids = np.fromiter(chain.from_iterable(found), np.uint32)
+            if size > 1:
+                ends = np.flatnonzero(ids == self.bar) - np.arange(len(listed))
+                ids = ids[ids != self.bar]
+            else:
+                ends = np.cumsum([len(x) for x in found])
+            self.words = pa.concat_arrays([self.words, group])
+            self.ends = np.concatenate([self.ends, self.ends[-1] + ends.astype(np.int32)])
+            self.ids = np.concatenate([self.ids, ids])
 
-    def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, each text closed by the end id, and the number of ids of each text."""
-        if len(self.places) > _WORDS_HELD:
-            self.clear()
-        split = [(text if b"<|" in text else _MARKS.sub(b" ", text.lower())).split() for text in texts]
-        fresh = list(set().union(*split).difference(self.places))
-        new = [x.ids for x in self.tokenizer.encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)]
-        self.places.update(zip(fresh, range(len(self.places), len(self.places) + len(fresh))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(new), np.uint32)])
-        self.firsts = np.concatenate([self.firsts, self.firsts[-1] + np.cumsum([len(x) for x in new], dtype=np.int64)])
-
-        words = np.array([len(x) for x in split])
-        places = np.fromiter(map(self.places.__getitem__, chain.from_iterable(split)), np.int64, words.sum())
-        lengths = self.firsts[places + 1] - self.firsts[places]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        within = np.arange(ends[-1]) - np.repeat(ends[:-1], lengths)
-        closes = ends[np.cumsum(words)]
-        ids = np.insert(self.ids[np.repeat(self.firsts[places], lengths) + within], closes, END_ID)
-        return ids, np.diff(closes, prepend=0) + 1
+        texts = pc.fill_null(texts, "")
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), r"([a-z0-9])([.,!?%&$#*|]+\s)", r"\1 \2")
+        split = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, plain))
+        words = split.flatten().dictionary_encode()
+        if len(self.words) > _WORDS_HELD:
+            self._clear()
+        self._learn(words.dictionary.filter(pc.invert(pc.is_in(words.dictionary, value_set=self.words))))
+        places = pc.index_in(words.dictionary, value_set=self.words).take(words.indices)
+        found = pa.ListArray.from_arrays(self.ends, self.ids).take(places)
+        ends = np.asarray(found.offsets)[np.cumsum(np.asarray(split.value_lengths()))]
+        return np.insert(np.asarray(found.flatten()), ends, END_ID), np.diff(ends, prepend=0) + 1
 
 
 class TokenFileWriter:
@@ -172,11 +183,11 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame
         writer, tokens, first_id, name = None, 0, None, f"{uuid.uuid4().hex}.tokens"
         encoder = WordEncoder(tokenizer)
         for batch in batches:
-            for first, part in slices(batch.column("text")):
+            for first, part in slices(batch.column("text"), _SLICE_BYTES):
                 if writer is None:
                     system, path = open_folder(folder)
                     writer, first_id = TokenFileWriter(system.open_output_stream(f"{path}/{name}")), batch.column("doc_id")[0].as_py()
-                ids, counts = encoder.encode(pc.fill_null(part, "").cast(pa.binary()).to_pylist())
+                ids, counts = encoder.encode(part)
                 writer.add(np.asarray(batch.column("doc_id"))[first:first + len(part)], counts, ids)
                 tokens += len(ids)
         if writer:
