@@ -47,19 +47,27 @@ _ROWS = ("1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 _KEYS = {key: (row, column) for row, keys in enumerate(_ROWS) for column, key in enumerate(keys)}
 _DATE = re.compile(r"(?:19|20)\d\d(?:([-/.]?)(?:0[1-9]|1[0-2])\1(?:0[1-9]|[12]\d|3[01]))?"
                    r"|(?:0?[1-9]|[12]\d|3[01])([-/.]?)(?:0?[1-9]|1[0-2])\2(?:19|20)?\d\d")
-_REPEAT = re.compile(r"(.{1,8}?)\1+", re.S)
+_LONGEST_REPEAT = 8
 _CHARACTER, _PIECE = 1.0, 0.3
 
 
-def _walk_end(text: str, start: int) -> int:
-    """End of the run from ``start`` in which each key touches the last one, or follows it in code order."""
-    end = start + 1
-    while end < len(text):
-        (r0, c0), (r1, c1) = _KEYS.get(text[end - 1], (9, 99)), _KEYS.get(text[end], (-9, -99))
-        if not (abs(r0 - r1) <= 1 and abs(c0 - c1) <= 1) and ord(text[end]) - ord(text[end - 1]) not in (1, -1):
-            break
-        end += 1
-    return end
+def _walk_ends(text: str) -> list[int]:
+    """For each start, the end of the run in which each key touches the last one, or follows it in code order."""
+    ends = list(range(1, len(text) + 1))
+    for i in range(len(text) - 2, -1, -1):
+        (r0, c0), (r1, c1) = _KEYS.get(text[i], (9, 99)), _KEYS.get(text[i + 1], (-9, -99))
+        if (abs(r0 - r1) <= 1 and abs(c0 - c1) <= 1) or ord(text[i + 1]) - ord(text[i]) in (1, -1):
+            ends[i] = ends[i + 1]
+    return ends
+
+
+def _repeat_ends(text: str, unit: int) -> list[int]:
+    """For each start, the end of the whole repeats of the ``unit`` characters there."""
+    ends, same = [0] * len(text), 0
+    for i in range(len(text) - unit - 1, -1, -1):
+        same = same + 1 if text[i] == text[i + unit] else 0
+        ends[i] = i + unit + same // unit * unit
+    return ends
 
 
 def guess_cost(value: str) -> float:
@@ -68,6 +76,7 @@ def guess_cost(value: str) -> float:
     low = low if len(low) == len(value) else value
     plain = low.translate(_PLAIN)
     best = [0.0] + [float("inf")] * len(value)
+    walks, repeats = _walk_ends(low), [(unit, _repeat_ends(value, unit)) for unit in range(1, _LONGEST_REPEAT + 1)]
 
     def offer(start: int, end: int, cost: float) -> None:
         best[end] = min(best[end], best[start] + cost + _PIECE)
@@ -79,10 +88,10 @@ def guess_cost(value: str) -> float:
                 offer(i, end, log10(rank) + 0.3 * (low[i:end] != value[i:end]) + 0.3 * (low[i:end] not in _RANKS))
         if date := _DATE.match(low, i):
             offer(i, date.end(), 2.0 if date.end() - i == 4 else 4.3)
-        if repeat := _REPEAT.match(value, i):
-            unit = len(repeat[1])
-            offer(i, repeat.end(), unit * _CHARACTER + log10((repeat.end() - i) // unit))
-        if (end := _walk_end(low, i)) - i >= 3 and (i == 0 or _walk_end(low, i - 1) < end):
+        for unit, ends in repeats:
+            if (end := ends[i]) >= i + 2 * unit:
+                offer(i, end, unit * _CHARACTER + log10((end - i) // unit))
+        if (end := walks[i]) - i >= 3 and (i == 0 or walks[i - 1] < end):
             offer(i, end, log10(47 * (end - i)))
     return best[-1]
 
