@@ -194,9 +194,14 @@ def rollup_levels(view: DataFrame, path: list[str], names: list[str], grain: lis
     columns = path + grain
     first_prefix = len(path) if grain else len(path) - 1
     sets = [columns] + [path[:k] for k in range(first_prefix, -1, -1)]
-    agg = view.groupingSets(sets, *columns).agg(F.grouping_id().alias("_gid"), *measure_columns())
+    return rollup_groups(view, columns, dict(zip(names, sets)))
+
+
+def rollup_groups(view: DataFrame, columns: list[str], groups: dict[str, list[str]]) -> DataFrame:
+    """Aggregate by each of ``groups`` (level name -> its columns) in one pass; columns outside a group are null."""
+    agg = view.groupingSets(list(groups.values()), *columns).agg(F.grouping_id().alias("_gid"), *measure_columns())
     level = None
-    for group, name in zip(sets, names):
+    for name, group in groups.items():
         gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in group)
         test = F.col("_gid") == F.lit(gid)
         level = F.when(test, F.lit(name)) if level is None else level.when(test, F.lit(name))
@@ -211,6 +216,19 @@ def rollup_date(view: DataFrame) -> DataFrame:
     return rollup_levels(view, ["year", "month", "day"], ["day", "month", "year", "all"])
 
 
+def rollup_instants(rows: DataFrame, instant: str) -> DataFrame:
+    """Aggregate up both the date and the time hierarchy of ``instant``, a column of measured rows.
+
+    Date and time parts are taken from the instant itself, so no dimension is joined.
+    """
+    at = F.col(instant)
+    parts = {"year": F.year(at), "month": F.month(at), "day": F.dayofmonth(at),
+             "hour": F.hour(at), "minute": F.minute(at), "second": F.second(at).cast("int")}
+    date, time = list(parts)[:3], list(parts)[3:]
+    groups = {"day": date, "month": date[:2], "year": date[:1], "second": time, "minute": time[:2], "hour": time[:1], "all": []}
+    return rollup_groups(rows.withColumns(parts), list(parts), groups)
+
+
 def rollup_provider(view: DataFrame) -> DataFrame:
     return rollup_levels(view, ["country", "state", "city", "locality"],
                          ["station", "locality", "city", "state", "country", "all"],

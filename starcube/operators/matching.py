@@ -73,17 +73,37 @@ def validity_matches(lake: DataFrame, usable: DataFrame) -> DataFrame:
         F.col("r_valid_to").alias("valid_to"), F.col("r_active").alias("active"))
 
 
-def unmatched_files(lake: DataFrame, registry: DataFrame) -> DataFrame:
-    """Lake rows with no valid period, each with the first reason that applies.
-
-    A left join keeps every lake row once when nothing matches, so repeats
-    of a lake row stay separate rows without needing a row id.
-    """
-    usable = usable_periods(registry)
-    reg = _prefixed(usable.select("station", "network", "valid_from", "valid_to", "active")).withColumn("r_hit", F.lit(True))
+def without_period(lake: DataFrame, registry: DataFrame) -> DataFrame:
+    """Lake rows with no valid period, repeats kept."""
+    reg = _prefixed(usable_periods(registry).select("station", "network", "valid_from", "valid_to", "active"))
     day = utc_date(lake["start_ts"])
     cond = _same_station(lake, reg) & in_period(day, reg["r_valid_from"], reg["r_valid_to"], reg["r_active"])
-    missed = lake.join(reg, cond, "left").filter(F.col("r_hit").isNull()).select(*lake.columns)
+    return lake.join(reg, cond, "left_anti")
+
+
+def recovered_files(lake: DataFrame, registry: DataFrame) -> DataFrame:
+    """Rows without a period that have one under the codes in their file name.
+
+    A file name starts with network and station, after any folders.  These
+    replace the row's ``station`` and ``network``, which are kept as
+    ``given_station`` and ``given_network``; ``matches`` counts the periods.
+    Periods are counted once per station and day, not per file.
+    """
+    fields = F.split(F.substring_index("filename", "/", -1), r"\.")
+    missed = (without_period(lake, registry).filter(F.size(fields) >= 2)
+              .withColumns({"given_station": F.col("station"), "given_network": F.col("network"),
+                            "station": F.get(fields, F.lit(1)), "network": F.get(fields, F.lit(0)),
+                            "start day": F.date_trunc("day", "start_ts")}))
+    days = missed.select("station", "network", F.col("start day").alias("start_ts")).distinct()
+    counted = (validity_pairs(days, usable_periods(registry))
+               .groupBy(F.col("r_station").alias("station"), F.col("r_network").alias("network"), F.col("start_ts").alias("start day"))
+               .agg(F.count("*").alias("matches")))
+    return missed.join(counted, ["station", "network", "start day"]).drop("start day")
+
+
+def unmatched_files(lake: DataFrame, registry: DataFrame) -> DataFrame:
+    """Lake rows with no valid period, each with the first reason that applies."""
+    missed = without_period(lake, registry)
     known = (registry.select(F.col("station").alias("k_station"), F.col("network").alias("k_network"))
              .dropDuplicates().withColumn("k_known", F.lit(True)))
     flagged = missed.join(known, (missed["station"] == known["k_station"]) & (missed["network"] == known["k_network"]), "left")

@@ -10,6 +10,7 @@ Jobs that must persist something write under the session's shared folder
 from __future__ import annotations
 
 import datetime as dt
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from starcube.operators import fact as fact_ops
 from starcube.operators import registry as registry_ops
 from starcube.plans import incremental
 from starcube.plans.warehouse import load, tagged_lake, tagged_registry, write_warehouse
-from starcube.session import configure, fresh_path
+from starcube.session import configure, fresh_path, materialize, shared_dir
 from starcube.sources import graph_files, tables
 from starcube.sources.schemas import LAKE_COLUMNS, REGISTRY_COLUMNS
 from starcube.sources.store import TableSet
@@ -105,6 +106,16 @@ def unmatched_volume_by_station(spark: SparkSession, data_dir: str) -> DataFrame
     return matching.unmatched_volume(matching.unmatched_files(w.lake, w.registry))
 
 
+def recover_unmatched_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files kept out of the fact by wrong codes, matched by those in their names.
+
+    The repaired lake rows are written to the shared folder, ready to be replayed into the fact.
+    """
+    w = load(spark, data_dir)
+    repaired = materialize(matching.recovered_files(w.lake, w.registry), "recovered-lake")
+    return repaired.select("filename", "start_ts", "given_station", "given_network", "station", "network", "matches")
+
+
 def handover_fanout_files(spark: SparkSession, data_dir: str) -> DataFrame:
     w = load(spark, data_dir)
     return matching.handover_fanout(w.lake, w.registry)
@@ -166,12 +177,16 @@ def build_fact_measurement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Full refresh into a fresh warehouse folder; one row per table with its row count."""
+    """Full refresh of the warehouse of ``data_dir``; one row per table with its row count.
+
+    Each input folder has one warehouse folder, whose newest commit replaces the earlier ones.
+    """
     configure(spark)
     raw_lake = tables.read_lake_raw(spark, data_dir)
     raw_registry = tables.read_registry_raw(spark, data_dir)
     w = load(spark, data_dir)
-    return write_warehouse(w, fresh_path(spark, "warehouse"), raw_lake, raw_registry)
+    name = sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return write_warehouse(w, f"{shared_dir(spark)}/starcube/warehouse/{name}", raw_lake, raw_registry)
 
 
 def audit_dimension_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,6 +269,13 @@ def rollup_start_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.rollup_date(load(spark, data_dir).cube(labels=False))
 
 
+def rollup_measurement_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The measures by day, month and year, and by second, minute and hour, in which measurements end."""
+    w = load(spark, data_dir)
+    rows = fact_ops.kept_pairs(fact_ops.matched_pairs(w.lake, w.registry))
+    return cube.rollup_instants(rows.select("end_ts", *[c.alias(name) for name, c in fact_ops.measures().items()]), "end_ts")
+
+
 def rollup_provider_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.rollup_provider(load(spark, data_dir).cube(labels=False))
 
@@ -380,10 +402,12 @@ def incremental_fact_append(spark: SparkSession, data_dir: str, cutoffs: list |
     """
     w = load(spark, data_dir)
     if cutoffs is None:
-        newest = w.lake.agg(F.max("received_at")).first()[0]
-        cutoffs = [dt.datetime(y, 1, 1) for y in (2022, 2023, 2024, 2025) if newest and dt.datetime(y, 1, 1) < newest]
-        if newest is not None:
-            cutoffs.append(newest)
+        first, last = w.lake.agg(*[F.unix_micros(f("received_at")) for f in (F.min, F.max)]).first()
+        cutoffs = []
+        if last is not None:
+            oldest, newest = (dt.datetime(1970, 1, 1, tzinfo=dt.UTC) + dt.timedelta(microseconds=t) for t in (first, last))
+            years = (dt.datetime(y, 1, 1, tzinfo=dt.UTC) for y in range(oldest.year + 1, newest.year + 1))
+            cutoffs = [*(year for year in years if year < newest), newest]
     store = TableSet(spark, fresh_path(spark, "fact-appends"))
     for cutoff in cutoffs + cutoffs[-1:]:
         incremental.append_since(store, w.lake, w.registry, cutoff)
@@ -415,9 +439,12 @@ def stream_fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_volume_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the lake into hourly volumes; the rows that came too late are counted in a table beside them."""
     configure(spark)
     root = fresh_path(spark, "stream-hourly")
     hourly.run_hourly_stream(spark, tables.lake_stream(spark, data_dir), f"{root}/out", f"{root}/checkpoint")
+    late = spark.read.schema(hourly.TOO_LATE).parquet(f"{root}/out/too_late")
+    hourly.late_counts(late).write.parquet(f"{root}/out/late_counts")
     return hourly.hourly_volume(spark.read.parquet(f"{root}/out/counted"))
 
 
@@ -450,6 +477,25 @@ def write_turtle_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.option("lineSep", "\n\n").text(path).withColumnRenamed("value", "block")
 
 
+GEO = "http://www.w3.org/2003/01/geo/wgs84_pos#"
+FEATURE_MAP = triples.TableMap(triples.WEATHER_BASE + "{name}", (triples.FEATURE_CLASS,),
+                               ((GEO + "lat", "lat", "decimal"), (GEO + "long", "lon", "decimal")))
+STATION_MAP = triples.TableMap("http://example.org/station/{network}/{station}/{from_raw}",
+                               (triples.FEATURE_CLASS, GEO + "SpatialThing"),
+                               ((triples.DW + "sensor", "sensor", "string"), (triples.DW + "sensorNumber", "sensor_serial", "string")))
+
+
+def map_tables_to_graph(spark: SparkSession, data_dir: str, features: triples.TableMap = FEATURE_MAP,
+                        stations: triples.TableMap = STATION_MAP) -> DataFrame:
+    """Weather features and station periods as one graph by declared maps, written as Turtle."""
+    configure(spark)
+    graph = materialize(triples.graph_union([
+        triples.mapped_triples(tables.read_weather_features(spark, data_dir), features),
+        triples.mapped_triples(tables.read_registry_raw(spark, data_dir), stations)]), "mapped-graph")
+    graph_files.write_turtle(graph, fresh_path(spark, "mapped-turtle"), distinct=False)
+    return graph
+
+
 def provider_member_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     return triples.provider_member_triples(load(spark, data_dir).dims["dim_provider"])
 

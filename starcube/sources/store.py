@@ -52,13 +52,20 @@ class TableSet:
             rows = self.spark.read.text(f"{self.commits_path}/*").collect()
         except AnalysisException:
             return []
-        records = [json.loads(r.value) for r in rows if r.value.strip()]
-        out = [Commit(int(r["sequence"]), r["run_id"], r.get("info", {})) for r in records]
-        return sorted(out, key=lambda c: c.sequence)
+        return sorted((self._parsed(r.value) for r in rows if r.value.strip()), key=lambda c: c.sequence)
+
+    @staticmethod
+    def _parsed(record: str) -> Commit:
+        fields = json.loads(record)
+        return Commit(int(fields["sequence"]), fields["run_id"], fields.get("info", {}))
 
     def latest(self) -> Commit | None:
-        commits = self.commits()
-        return commits[-1] if commits else None
+        """The newest commit; only its record reaches the driver."""
+        try:
+            row = self.spark.read.text(f"{self.commits_path}/*").agg(F.max_by("value", "_metadata.file_path")).first()
+        except AnalysisException:
+            return None
+        return self._parsed(row[0]) if row[0] else None
 
     def new_run(self) -> str:
         return f"{int(time.time() * 1000):014d}-{uuid.uuid4().hex[:8]}"
@@ -96,10 +103,6 @@ class TableSet:
         return reader.parquet(*paths)
 
 
-def empty_like(spark: SparkSession, schema) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
-
 def row_count_table(counts: dict[str, DataFrame]) -> DataFrame:
     """One row per table with its row count, computed by Spark."""
     parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")

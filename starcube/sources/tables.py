@@ -30,7 +30,7 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
         if header in by_name:
             by_name[name] = header
     return raw.select(*[
-        (F.col(f"`{by_name[f.name]}`").cast(f.dataType) if f.name in by_name else F.lit(None).cast(f.dataType)).alias(f.name)
+        (F.col(f"`{by_name[f.name]}`").try_cast(f.dataType) if f.name in by_name else F.lit(None).cast(f.dataType)).alias(f.name)
         for f in schema.fields
     ])
 

@@ -42,11 +42,15 @@ def read_current(store: TableSet) -> DataFrame | None:
     return store.spark.read.schema(LAKE).parquet(*paths)
 
 
-def upsert_batch(store: TableSet, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch into the current-lake table set, bucket by bucket."""
+def upsert_batch(store: TableSet, batch: DataFrame, batch_id: int, stream: str = "") -> None:
+    """Merge one micro-batch into the current-lake table set, bucket by bucket.
+
+    ``stream`` tells streams apart, as each numbers its batches from 0.
+    """
     spark = batch.sparkSession
     latest = store.latest()
-    if latest is not None and latest.info.get("batch_id", -1) >= batch_id:
+    done = dict(latest.info.get("batches", {})) if latest is not None else {}
+    if done.get(stream, -1) >= batch_id:
         return
     manifest = dict(latest.info.get("buckets", {})) if latest is not None else {}
     tagged = tag_lake(batch).persist()
@@ -65,7 +69,7 @@ def upsert_batch(store: TableSet, batch: DataFrame, batch_id: int) -> None:
              .partitionBy("bucket").parquet(store.table_path(run, "current")))
             manifest.update({str(b): run for b in touched})
         store.write(run, "quarantine", tagged.filter(F.col("reason").isNotNull()).drop("start_ts", "end_ts"))
-        store.commit(run, batch_id=batch_id, buckets=manifest, tables=["quarantine"])
+        store.commit(run, batches=done | {stream: batch_id}, buckets=manifest, tables=["quarantine"])
     finally:
         tagged.unpersist()
 
@@ -73,7 +77,7 @@ def upsert_batch(store: TableSet, batch: DataFrame, batch_id: int) -> None:
 def run_lake_ingest(spark: SparkSession, stream: DataFrame, table_root: str, checkpoint: str) -> TableSet:
     """Process everything available in ``stream`` and stop; restartable from ``checkpoint``."""
     store = TableSet(spark, table_root)
-    query = (stream.writeStream.foreachBatch(lambda df, batch_id: upsert_batch(store, df, batch_id))
+    query = (stream.writeStream.foreachBatch(lambda df, batch_id: upsert_batch(store, df, batch_id, checkpoint))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return store

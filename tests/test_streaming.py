@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from starcube.operators import cleaning, lake_reports
 from starcube.operators.fact import core_fact, kept_pairs, matched_pairs
-from starcube.sources import tables
+from starcube.sources import schemas, tables
+from starcube.sources.store import TableSet
 from starcube.streaming import fact as fact_stream
 from starcube.streaming import hourly
 from starcube.streaming import lake as lake_stream
@@ -70,3 +71,14 @@ def test_hourly_volume_counts_only_timely_rows(spark):
     got = hourly.hourly_volume(spark.read.parquet(f"{out}/o/counted")).collect()
     assert [(r.files, r.total_npts) for r in got] == [(2, 30)]
     assert spark.read.parquet(f"{out}/o/too_late").count() == 1
+
+
+def test_a_new_checkpoint_on_an_existing_table_adds_its_batches(spark):
+    # Made-up lake rows: each stream numbers its first batch 0.
+    store = TableSet(spark, tempfile.mkdtemp(prefix="two-streams-"))
+    for stream, name in (("first", "N.A.1"), ("second", "N.A.2"), ("second", "N.A.3")):
+        batch = spark.createDataFrame([(name,)], "filename string").select(
+            *[F.col("filename") if f.name == "filename" else F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.LAKE_RAW.fields])
+        batch = batch.withColumns({"starttime": F.lit("2021-01-01 00:00:00+00:00"), "endtime": F.lit("2021-01-01 01:00:00+00:00")})
+        lake_stream.upsert_batch(store, batch, 0, stream)
+    assert {r.filename for r in lake_stream.read_current(store).collect()} == {"N.A.1", "N.A.2"}  # a repeated batch adds nothing
