@@ -28,9 +28,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
+    """The document with the smallest id of each group of near copies, which share four fifths of their shingles or more."""
     configure(spark)
-    return _without(docs, near_duplicates(docs).filter("not kept"))
+    return _without(docs, near_duplicates(docs, percent=80).filter("not kept"))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -10,7 +10,8 @@ in percent of all), and linked documents form components.
    Ranks are dealt round by round, and a document stops as soon as every slot
    is taken in an earlier round than the next one.
 3. Signatures are cut into bands.  Documents that agree in a band share a
-   bucket; at 85 % overlap a pair shares none in one of four million cases.
+   bucket; bands are as long as they can be while a pair that overlaps by just
+   ``percent`` shares none in one of three million cases.
 4. In each bucket, the document with the most company is the hub.  Every other
    one is compared with the hub only, so work grows with the bucket, not with
    its square.  Links are confirmed on the full sets.
@@ -27,6 +28,7 @@ Documents without words (null, empty) are linked with nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -39,15 +41,29 @@ from starcube.operators.graph import connected_components
 from starcube.session import materialize
 
 SLOTS = 193  # prime, so that every stride visits all slots
-BANDS, ROWS = 32, 6
-# A pair at 85 % agrees in fewer slots than this in one of a hundred million cases.
-LEAST_AGREEMENT = 0.70
+MISSED_BY_BANDS, MISSED_BY_SKETCH = 3e-7, 3e-8
 IDS_TO_BROADCAST = 1_000_000
 
 _PRINT = T.StructType([T.StructField("n_shingles", T.LongType()), T.StructField("low", T.LongType()), T.StructField("high", T.LongType()),
                        T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType())])
 
 
+def banding(percent: int) -> tuple[int, int]:
+    """How many bands of how many slots find practically all pairs that overlap by ``percent``."""
+    rows = max((r for r in range(1, SLOTS + 1) if (1 - (percent / 100) ** r) ** (SLOTS // r) <= MISSED_BY_BANDS), default=1)
+    return SLOTS // rows, rows
+
+
+def least_agreement(percent: int) -> float:
+    """The share of slots in which practically all pairs that overlap by ``percent`` agree at least."""
+    same, below = percent / 100, 0.0
+    for slots in range(SLOTS + 1):
+        below += comb(SLOTS, slots) * same ** slots * (1 - same) ** (SLOTS - slots)
+        if below > MISSED_BY_SKETCH:
+            return slots / SLOTS
+    return 1.0
+
+
 def super_minhash(shingles: np.ndarray, owner: np.ndarray, count: int) -> np.ndarray:
     """The signature of each of ``count`` sets, one row each; ``owner`` says which set a shingle is of."""
     signatures = np.full((count, SLOTS), np.iinfo(np.uint64).max, np.uint64)
@@ -67,29 +83,34 @@ def super_minhash(shingles: np.ndarray, owner: np.ndarray, count: int) -> np.nda
     return signatures
 
 
-def _fingerprints(part: pa.Array) -> list[pa.Array]:
+def _fingerprints(part: pa.Array, bands: int, rows: int) -> list[pa.Array]:
     flat = Flat(part, LOWER)
     shingles, owner = text_shingles(flat)
     signatures = super_minhash(shingles, owner, flat.count)
     sums = np.zeros((2, flat.count), np.uint64)
     np.add.at(sums[0], owner, shingles)
     np.add.at(sums[1], owner, mix(shingles + np.uint64(1)))
-    keys = np.tile(np.arange(BANDS, dtype=np.uint64), (flat.count, 1))
-    for row in range(ROWS):
-        keys = mix(keys * np.uint64(31) + signatures[:, row:BANDS * ROWS:ROWS])
+    keys = np.tile(np.arange(bands, dtype=np.uint64), (flat.count, 1))
+    for row in range(rows):
+        keys = mix(keys * np.uint64(31) + signatures[:, row:bands * rows:rows])
     return [pa.array(np.bincount(owner, minlength=flat.count)), *(pa.array(s.view(np.int64)) for s in sums),
             pa.array(list(keys.view(np.int64)), pa.list_(pa.int64())),
             pa.array([row.tobytes() for row in signatures.astype(np.uint8)], pa.binary())]
 
 
-@F.arrow_udf(_PRINT)
-def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+def fingerprint(text: Column, percent: int) -> Column:
     """Size and identity of each text's set, its band keys, and the low byte of each signature slot."""
-    for batch in batches:
-        columns = zip(*(_fingerprints(part) for _, part in slices(batch)))
-        names = ["n_shingles", "low", "high", "bands", "sketch"]
-        yield pa.StructArray.from_arrays([pa.concat_arrays(c) for c in columns], names=names) if len(batch) else pa.array([], pa.struct([
-            ("n_shingles", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())]))
+    bands, rows = banding(percent)
+
+    @F.arrow_udf(_PRINT)
+    def prints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = zip(*(_fingerprints(part, bands, rows) for _, part in slices(batch)))
+            names = ["n_shingles", "low", "high", "bands", "sketch"]
+            yield pa.StructArray.from_arrays([pa.concat_arrays(c) for c in columns], names=names) if len(batch) else pa.array([], pa.struct([
+                ("n_shingles", pa.int64()), ("low", pa.int64()), ("high", pa.int64()), ("bands", pa.list_(pa.int64())), ("sketch", pa.binary())]))
+
+    return prints(text)
 
 
 @F.arrow_udf(T.ArrayType(T.LongType()))
@@ -114,11 +135,11 @@ def _sizes_fit(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
-def _promising(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sketches don't rule out a link."""
     sketches = classes.select("doc", "sketch")
     return (pairs.join(sketches.toDF("a", "sketch a"), "a").join(sketches.toDF("b", "sketch b"), "b")
-            .filter(agreement("sketch a", "sketch b") >= LEAST_AGREEMENT).select("a", "b"))
+            .filter(agreement("sketch a", "sketch b") >= least_agreement(percent)).select("a", "b"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -157,7 +178,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     ``component_id`` is the smallest doc_id that the document is linked to over
     any number of steps, itself included; that one is kept.
     """
-    prints = materialize(docs.select("doc_id", fingerprint("text").alias("p")).select("doc_id", "p.*"), "fingerprints")
+    prints = materialize(docs.select("doc_id", fingerprint(F.col("text"), percent).alias("p")).select("doc_id", "p.*"), "fingerprints")
     same = ["n_shingles", "low", "high"]
     classes = materialize(prints.filter("n_shingles > 0").groupBy(*same).agg(
         F.min("doc_id").alias("doc"), F.min_by("bands", "doc_id").alias("bands"), F.min_by("sketch", "doc_id").alias("sketch")), "classes")
@@ -171,7 +192,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
             .select("bucket", (-F.col("hub.col2")).alias("b"), F.col("hub.n_shingles").alias("n_b")))
     pairs = (members.join(hubs, "bucket").filter((F.col("doc") != F.col("b")) & _sizes_fit("n_shingles", "n_b", percent))
              .select(F.least("doc", "b").alias("a"), F.greatest("doc", "b").alias("b")).distinct())
-    pairs = materialize(_promising(pairs, classes), "pairs")
+    pairs = materialize(_promising(pairs, classes, percent), "pairs")
     ids = pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()
     links = materialize(_confirmed(pairs, _sets(docs, ids), percent), "near-links")
     components = materialize(connected_components(links), "components")
@@ -181,7 +202,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     rest = materialize(members.select("bucket", "doc").join(unsettled.filter("members > 2 and low < high"), "bucket", "left_semi")
                        .select("doc").distinct(), "unsettled")
     sets = _sets(docs, rest)
-    more = _confirmed(_promising(_rare_pairs(sets, components, percent), classes), sets, percent)
+    more = _confirmed(_promising(_rare_pairs(sets, components, percent), classes, percent), sets, percent)
     components = connected_components(links.unionByName(more))
 
     found = (prints.join(classes.select(*same, "doc"), same, "left").join(components, F.col("doc") == F.col("node"), "left")
