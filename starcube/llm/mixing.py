@@ -4,11 +4,13 @@ Targets: the mix takes ``share`` times the words of the corpus.  Sources share
 them by weight, but none gives more than ``most`` times its own words; what it
 can't give is shared by weight among the others.
 
-Apportionment: the mix is cut into about ``blocks`` blocks of equal size, and
-each block goes to the source with the highest quotient target / (2k + 1),
-where k is the number of blocks it has (the Sainte-Laguë method).  Consecutive
-blocks fill consecutive output shards, so every shard holds close to the
-target proportions.
+Apportionment: the mix is cut into blocks of equal size, a hundredth of the
+smallest target, so that small sources get their part of a mix of any size.
+Each block goes to the source with the highest quotient target / (2k + 1),
+where k is the number of blocks it has (the Sainte-Laguë method).  That is the
+target divided by a common divisor, and rounded; only the few blocks next to
+the divisor are compared one by one.  Consecutive blocks fill consecutive
+output shards, so every shard holds close to the target proportions.
 
 Selection: the documents of a source stand in an order that depends on the
 seed only.  The source gives as many words as its blocks hold, from the first
@@ -16,8 +18,8 @@ document on, and starts again after the last one.
 
 Words are runs of characters other than space and the characters 9 to 13; a
 null text has none.  Rows without a source form a source of their own, the
-last.  Everything is DataFrame expressions.  Tables of sources, and of blocks,
-are small whatever the number of documents; a large source is cut into ranges
+last.  Everything is DataFrame expressions.  Tables of sources are small
+whatever the number of documents; a large source is cut into ranges
 of its seeded order, so no task holds a source.
 """
 
@@ -32,6 +34,7 @@ from starcube.session import materialize
 
 WEIGHTS = (5, 2, 1)
 _RANGE_BITS = 12
+_LEAST_BLOCKS = 100
 
 
 def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -55,18 +58,29 @@ def source_targets(sized: DataFrame, weights: Sequence[float] = WEIGHTS, share:
                     F.coalesce(F.least("limit", F.col("weight") * F.col("level")), "limit").alias("target")))
 
 
-def shard_quotas(targets: DataFrame, blocks: int = 16384, shards: int = 64) -> DataFrame:
-    """source, shard, blocks and block_words: how many blocks each source gives to each output shard."""
-    everything = Window.partitionBy()
-    cut = (targets.withColumn("block_words", F.greatest(F.lit(1), F.ceil(F.sum("target").over(everything) / blocks)))
-           .withColumn("seats", F.round(F.sum("target").over(everything) / F.col("block_words"))))
-    bids = cut.select("source", "seats", "block_words", F.col("target"),
-                      F.explode(F.sequence(F.lit(0), F.ceil(F.col("target") / F.col("block_words")).cast("int"))).alias("held"))
-    quotient = F.col("target") / (2 * F.col("held") + 1)
-    rank = F.row_number().over(Window.orderBy(quotient.desc(), F.col("source").asc_nulls_last(), "held"))
-    return (bids.withColumn("rank", rank).filter("rank <= seats")
-            .groupBy("source", "block_words", F.floor((F.col("rank") - 1) * shards / F.col("seats")).cast("int").alias("shard"))
-            .agg(F.count("*").alias("blocks")))
+def shard_quotas(targets: DataFrame, blocks: int | None = None, shards: int = 64) -> DataFrame:
+    """source, shard, blocks and block_words: how many blocks each source gives to each output shard.
+
+    The mix has about ``blocks`` blocks, or as many as the smallest target needs.
+    """
+    everything, shard = Window.partitionBy(), Window.partitionBy("shard")
+    total = F.sum("target").over(everything)
+    size = F.ceil(total / blocks) if blocks else F.floor(F.min(F.when(F.col("target") > 0, F.col("target"))).over(everything) / _LEAST_BLOCKS)
+    # For each shard, ``seats`` blocks fill it and those before it.
+    cut = (targets.filter("target > 0").withColumn("block_words", F.greatest(F.lit(1), size)).withColumn("total", total)
+           .withColumn("sources", F.count("*").over(everything))
+           .select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"))
+           .withColumn("seats", F.ceil(F.round(F.col("total") / F.col("block_words")) * (F.col("shard") + 1) / shards)))
+    # Rounding moves the sum by half a block per source at most, so these divisors give too few and too many blocks.
+    rounded = lambda seats: F.floor(F.col("target") * F.greatest(F.lit(0), seats) / F.col("total") + 0.5)
+    bids = (cut.withColumn("sure", rounded(F.col("seats") - F.col("sources") / 2 - 1))
+            .withColumn("open", F.col("seats") - F.sum("sure").over(shard))
+            .withColumn("held", F.explode(F.sequence("sure", rounded(F.col("seats") + F.col("sources") / 2 + 1)))))
+    rank = F.row_number().over(shard.orderBy((F.col("target") / (2 * F.col("held") + 1)).desc(), F.col("source").asc_nulls_last(), "held"))
+    filled = (bids.withColumn("won", (rank <= F.col("open")).cast("long")).groupBy("source", "block_words", "shard")
+              .agg((F.first("sure") + F.sum("won")).alias("filled")))
+    earlier = F.lag("filled", 1, 0).over(Window.partitionBy("source").orderBy("shard"))
+    return filled.select("source", "block_words", "shard", (F.col("filled") - earlier).alias("blocks")).filter("blocks > 0")
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = 1.5, most: float = 2.0,
@@ -79,7 +93,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
     sized = materialize(docs.select("doc_id", "source", words.alias("size")), "mix-sizes")
     targets = materialize(source_targets(sized, weights, share, most), "mix-targets")
-    quotas = (shard_quotas(targets).groupBy("source")
+    quotas = (shard_quotas(targets, shards=1).groupBy("source")
               .agg(F.sum(F.col("blocks") * F.col("block_words")).alias("given")))
     place = F.xxhash64(F.lit(seed), "doc_id")
     placed = sized.select("doc_id", "source", "size", place.alias("place"),
