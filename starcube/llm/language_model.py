@@ -1,21 +1,25 @@
-"""A bigram language model with interpolated modified Kneser-Ney smoothing.
+"""A trigram language model with interpolated modified Kneser-Ney smoothing.
 
 Words are lower-cased (A-Z); each text closes with an end token, and its first
-word follows a start mark that is no token.  Tasks count words, then pairs of
-neighbours, each task adding up its own share before the shuffle.  The counts
-are stored in the folder shared by the cluster, as sorted arrays in parts of
+word follows a start mark that is no token.  Tasks count words, then pairs and
+triples of neighbours, each task adding up its own share before the shuffle.
+Shorter contexts count in how many longer ones a word occurs, not how often.
+The counts are stored in the folder shared by the cluster, as sorted arrays in parts of
 about equal size:
 
     words-hash, words-count    hashes of the words in order, and how often they occur
     pairs-key, pairs-count     (first word, second word) by their places in the word arrays, and how often
-    after                      for each first word: all its pairs, and how many occur once, twice, more often
+    pairs-before               for each pair: how many different words it follows, or how often it starts a text
+    after                      for each first word: the sum of pairs-before, and how many pairs have one, two, more
     before                     for each word: how many different words it follows
+    triples-key, triples-count (pair, next word) by their places, and how often
+    triples-rest               for each pair: the share of chances left to words that never followed it
 
 Workers map these files into memory, so all tasks of a machine share one copy
 and only pages in use are read.  The folder must be mounted on every machine.
 
 A null or empty text is one end token.  One model holds up to 2**32 different
-words.  Part files appear under their names only when complete, so a task
+words, and as many pairs as fit into 64 bits with a word.  Part files appear under their names only when complete, so a task
 that runs again does no harm.
 """
 
@@ -58,13 +62,22 @@ def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[first], sums.astype(np.min_scalar_type(sums.max(initial=0)))
 
 
+def _coded(keys: np.ndarray) -> bytes:
+    """The steps between sorted keys, all lowest bytes first: most others are zeros, which compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _decoded(blob: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(np.frombuffer(blob, np.uint8).reshape(8, -1).T).view(np.uint64).ravel(), dtype=np.uint64)
+
+
 def _packed(found: Iterator[np.ndarray], edges: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Counts of the keys in ``found``, one row for each part that has some; ``edges`` are the first keys of the parts."""
     def rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         cuts = [*np.searchsorted(keys, edges), len(keys)]
         used = [k for k in range(len(edges)) if cuts[k] < cuts[k + 1]]
         return pa.record_batch({"part": pa.array(used, pa.int32()), **{name: pa.array(
-            [x[cuts[k]:cuts[k + 1]].tobytes() for k in used], pa.binary()) for name, x in (("keys", keys), ("counts", counts))}})
+            [code(x[cuts[k]:cuts[k + 1]]) for k in used], pa.binary()) for name, x, code in (("keys", keys, _coded), ("counts", counts, np.ndarray.tobytes))}})
 
     held, size = [], 0
     for keys in found:
@@ -79,8 +92,8 @@ def _packed(found: Iterator[np.ndarray], edges: np.ndarray) -> Iterator[pa.Recor
 
 
 def _unpacked(table: pa.Table) -> tuple[int, np.ndarray, np.ndarray]:
-    keys = [np.frombuffer(x, np.uint64) for x in table.column("keys").to_pylist()]
-    counts = [np.frombuffer(x, f"u{len(x) // len(k)}") for x, k in zip(table.column("counts").to_pylist(), keys)]
+    keys = [_decoded(x) for x in table.column("keys").to_pylist()]
+    counts = [np.frombuffer(x, f"u{len(x) // max(1, len(k)) or 1}") for x, k in zip(table.column("counts").to_pylist(), keys)]
     return table.column("part")[0].as_py(), *_add_up(np.concatenate(keys), np.concatenate(counts))
 
 
@@ -122,6 +135,11 @@ class Words:
         names = [f"{self.path}/{name}-{k}.npy" for k in range(len(self.edges))]
         return [np.load(n, "r") if os.path.exists(n) else np.zeros((size + len(width), *width), np.uint64) for n, size in zip(names, self.sizes)]
 
+    def pairs(self, name: str, sizes: list[int]) -> list[np.ndarray]:
+        """The parts of an array of pairs or triples, which have ``sizes``."""
+        names = [f"{self.path}/{name}-{k}.npy" for k in range(len(sizes))]
+        return [np.load(n, "r") if os.path.exists(n) else np.zeros(size, np.uint8) for n, size in zip(names, sizes)]
+
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each of the sorted ``hashes``, or -1."""
         return search(self.hashes, [*np.searchsorted(hashes, self.edges), len(hashes)], hashes, self.firsts)
@@ -139,7 +157,7 @@ def search(parts: list[np.ndarray], cuts: list[int], keys: np.ndarray, firsts: n
 
 def take(parts: list[np.ndarray], firsts: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The values at ``places``, in any order, of arrays that are split into parts; zero at -1."""
-    values = np.zeros((len(places), *parts[0].shape[1:]), np.int64)
+    values = np.zeros((len(places), *parts[0].shape[1:]), float if any(x.dtype.kind == "f" for x in parts) else np.int64)
     owner = np.searchsorted(firsts, places, side="right") - 1
     for k in np.unique(owner[places >= 0]):
         own = owner == k
@@ -153,7 +171,9 @@ class LanguageModel:
     edges: np.ndarray
     word_sizes: list[int]
     pair_sizes: list[int]
+    triple_sizes: list[int]
     tokens: int
+    triple_discounts: tuple[float, float, float]
     pair_discounts: tuple[float, float, float]
     word_discounts: tuple[float, float, float]
     followed: int
@@ -174,6 +194,38 @@ def _pair_keys(part: pa.Array, words: Words, start: int) -> tuple[np.ndarray, np
     return first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64) & np.uint64(0xFFFFFFFF), first, second, owner
 
 
+class Pairs:
+    """Places of pairs in the sorted arrays of all parts, and keys of triples.
+
+    Triples are split by the places of their pairs, into parts of equal ranges.
+    """
+
+    def __init__(self, words: Words, sizes: list[int]):
+        self.firsts = np.concatenate([[0], np.cumsum(sizes)])
+        self.edges = words.firsts[:-1].astype(np.uint64) << np.uint64(32)
+        self.keys = words.pairs("pairs-key", sizes)
+        self.bits = np.uint64(int(words.firsts[-1]).bit_length())
+        self.ranges = triple_ranges(sizes)
+        self.triple_edges = self.ranges[:-1].astype(np.uint64) << self.bits
+
+    def find(self, keys: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """The place of each pair, or -1."""
+        distinct, back = np.unique(keys, return_inverse=True)
+        places = search(self.keys, [*np.searchsorted(distinct, self.edges), len(distinct)], distinct, self.firsts)[back]
+        return np.where(known, places, -1)
+
+    def triples(self, places: np.ndarray, second: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each pair, the place of the pair before it in the same text, or -1, and the key of both together."""
+        context = np.concatenate([[-1], places[:-1]])
+        context[np.concatenate([[True], owner[1:] != owner[:-1]])] = -1
+        return context, context.astype(np.uint64) << self.bits | np.maximum(second, 0).astype(np.uint64)
+
+
+def triple_ranges(pair_sizes: list[int]) -> np.ndarray:
+    """The first pair of each part of the triples, and the end."""
+    return np.array([sum(pair_sizes) * k // len(pair_sizes) for k in range(len(pair_sizes) + 1)])
+
+
 def fit_language_model(docs: DataFrame) -> LanguageModel:
     """Count the texts of ``docs`` and store the model in a new folder of the cluster's shared one."""
     spark, parts = docs.sparkSession, max(1, docs.rdd.getNumPartitions())
@@ -210,17 +262,12 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
         part, keys, counts = _unpacked(table)
         _store(folder, f"pairs-key-{part}", keys)
         _store(folder, f"pairs-count-{part}", counts)
-        first, stats = (keys >> np.uint64(32)).astype(np.int64) - firsts[part], np.zeros((firsts[part + 1] - firsts[part], 4), np.int64)
-        np.add.at(stats[:, 0], first, counts)
-        np.add.at(stats, (first, np.minimum(counts, 3).astype(np.int64)), 1)
-        _store(folder, f"after-{part}", stats.astype(np.min_scalar_type(stats.max())))
         found = pa.Table.from_batches(_packed(iter([keys & np.uint64(0xFFFFFFFF)]), firsts[:-1].astype(np.uint64)))
         once = lambda value, kind: pa.array([value] + [None] * (len(found) - 1), kind)
-        return (found.append_column("pairs", once([part, len(keys)], pa.list_(pa.int64())))
-                .append_column("often", once(_often(counts), pa.list_(pa.int64()))))
+        return found.append_column("pairs", once([part, len(keys)], pa.list_(pa.int64())))
 
     followers = materialize(texts.mapInArrow(count_pairs, blobs).groupBy("part")
-                            .applyInArrow(store_pairs, blobs + ", pairs array<long>, often array<long>"), "followers")
+                            .applyInArrow(store_pairs, blobs + ", pairs array<long>"), "followers")
 
     def store_followers(table: pa.Table) -> pa.Table:
         part, keys, counts = _unpacked(table)
@@ -231,13 +278,67 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
 
     before = followers.select("part", "keys", "counts").groupBy("part").applyInArrow(
         store_followers, "total long, often array<long>, words long").collect()
-    pairs, pair_sizes = followers.filter("pairs is not null").select("pairs", "often").collect(), [0] * parts
-    for row in pairs:
+    pair_sizes = [0] * parts
+    for row in followers.filter("pairs is not null").select("pairs").collect():
         pair_sizes[row["pairs"][0]] = row["pairs"][1]
+    if sum(pair_sizes).bit_length() + start.bit_length() > 64:
+        raise ValueError("the places of a pair and a word must fit into 64 bits")
+    ranges = triple_ranges(pair_sizes)
+
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = Words(folder, edges, sizes)
+        pairs = Pairs(words, pair_sizes)
+
+        def found(part: pa.Array) -> np.ndarray:
+            keys, _, second, owner = _pair_keys(part, words, start)
+            context, triples = pairs.triples(pairs.find(keys, second >= 0), second, owner)
+            return triples[context >= 0]
+
+        yield from _packed((found(part) for batch in batches for _, part in slices(batch.column("text"))), pairs.triple_edges)
+
+    def store_triples(table: pa.Table) -> pa.Table:
+        part, keys, counts = _unpacked(table)
+        _store(folder, f"triples-key-{part}", keys)
+        _store(folder, f"triples-count-{part}", counts)
+        _store(folder, f"triples-often-{part}", np.array([len(keys), *_often(counts)]))
+        pairs = Pairs(Words(folder, edges, sizes), pair_sizes)
+        middle = take(pairs.keys, pairs.firsts, (keys >> pairs.bits).astype(np.int64)).astype(np.uint64) << np.uint64(32)
+        return pa.Table.from_batches(_packed(iter([middle | keys & ((np.uint64(1) << pairs.bits) - np.uint64(1))]), pair_edges))
+
+    def store_pairs_before(table: pa.Table) -> pa.Table:
+        part, keys, counts = _unpacked(table)
+        stored, often = (np.load(f"{_local(folder)}/pairs-{name}-{part}.npy", "r") for name in ("key", "count"))
+        first = (stored >> np.uint64(32)).astype(np.int64)
+        before = np.where(first == start, often, 0).astype(np.int64)
+        before[np.searchsorted(stored, keys)] = counts
+        _store(folder, f"pairs-before-{part}", before.astype(np.min_scalar_type(before.max())))
+        stats = np.zeros((firsts[part + 1] - firsts[part], 4), np.int64)
+        np.add.at(stats[:, 0], first - firsts[part], before)
+        np.add.at(stats, (first - firsts[part], np.minimum(before, 3)), 1)
+        _store(folder, f"after-{part}", stats.astype(np.min_scalar_type(stats.max())))
+        return pa.table({"often": [_often(before)]})
+
+    # Each part that has pairs gets an empty row, since all its pairs may start a text.
+    nothing = spark.createDataFrame([(k, b"", b"") for k in range(parts) if pair_sizes[k]], blobs)
+    pairs_often = (texts.mapInArrow(count_triples, blobs).groupBy("part").applyInArrow(store_triples, blobs).unionByName(nothing)
+                   .groupBy("part").applyInArrow(store_pairs_before, "often array<long>").collect())
+    triples = [np.load(path).tolist() if os.path.exists(path := f"{_local(folder)}/triples-often-{k}.npy") else [0] * 5 for k in range(parts)]
+    triple_discounts = _discounts(np.sum(triples, axis=0).tolist()[1:])
+
+    def store_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, off = np.uint64(start.bit_length()), np.array([0.0, *triple_discounts])
+        for part in (k for batch in batches for k in batch.column("id").to_pylist() if triples[k][0]):
+            keys, counts = (np.load(f"{_local(folder)}/triples-{name}-{part}.npy", "r") for name in ("key", "count"))
+            pair, width = (keys >> bits).astype(np.int64) - ranges[part], ranges[part + 1] - ranges[part]
+            taken, total = (np.bincount(pair, x, width) for x in (off[np.minimum(counts, 3)], counts))
+            _store(folder, f"triples-rest-{part}", (taken / np.maximum(1, total)).astype(np.float32))
+        yield from ()
+
+    spark.range(0, parts, 1, parts).mapInArrow(store_rest, "id long").collect()
     often = np.sum([row["often"] for row in before] or [[0] * 4], axis=0).tolist()
     return LanguageModel(
-        folder, edges, sizes, pair_sizes, sum(row["tokens"] for row in stored),
-        _discounts(np.sum([row["often"] for row in pairs] or [[0] * 4], axis=0).tolist()), _discounts(often),
+        folder, edges, sizes, pair_sizes, [x[0] for x in triples], sum(row["tokens"] for row in stored), triple_discounts,
+        _discounts(np.sum([row["often"] for row in pairs_often] or [[0] * 4], axis=0).tolist()), _discounts(often),
         sum(row["total"] for row in before), (often[0], often[1], sum(row["words"] for row in before) - often[0] - often[1]))
 
 
@@ -253,12 +354,13 @@ def score_texts(text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<n_tokens:long,n_known:long,base_score:double,score:double>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         words = Words(model.folder, model.edges, model.word_sizes)
-        firsts, start, pair_firsts = words.firsts.copy(), model.words, np.concatenate([[0], np.cumsum(model.pair_sizes)])
+        pairs, start, firsts = Pairs(words, model.pair_sizes), model.words, words.firsts.copy()
         firsts[-1] += 1
-        pair_edges = firsts[:-1].astype(np.uint64) << np.uint64(32)
         word_counts, before, after = words.arrays("words-count"), words.arrays("before"), words.arrays("after", 4)
-        pair_keys, pair_counts = words.arrays("pairs-key"), words.arrays("pairs-count")
-        off_words, off_pairs = (np.array([0.0, *d]) for d in (model.word_discounts, model.pair_discounts))
+        pair_counts, pairs_before = (words.pairs(name, model.pair_sizes) for name in ("pairs-count", "pairs-before"))
+        triple_keys, triple_counts = (words.pairs(name, model.triple_sizes) for name in ("triples-key", "triples-count"))
+        rest, triple_firsts = words.pairs("triples-rest", np.diff(pairs.ranges).tolist()), np.concatenate([[0], np.cumsum(model.triple_sizes)])
+        off_words, off_pairs, off_triples = (np.array([0.0, *d]) for d in (model.word_discounts, model.pair_discounts, model.triple_discounts))
         spare = np.dot(off_words[1:], model.followed_often) / max(1, model.followed) if model.followed else 1.0
 
         def measure(part: pa.Array) -> list[pa.Array]:
@@ -266,15 +368,20 @@ def score_texts(text: Column, model: LanguageModel) -> Column:
             seen, inverse = np.unique(second, return_inverse=True)
             count, follows = (take(x, words.firsts, seen)[inverse] for x in (word_counts, before))
             single = (follows - off_words[np.minimum(follows, 3)]) / max(1, model.followed) + spare / (start + 1)
-            distinct, back = np.unique(keys, return_inverse=True)
-            places = search(pair_keys, [*np.searchsorted(distinct, pair_edges), len(distinct)], distinct, pair_firsts)
-            both = take(pair_counts, pair_firsts, places)[back]
-            both[(first < 0) | (second < 0)] = 0
+            places = pairs.find(keys, (first >= 0) & (second >= 0))
+            both = take(pairs_before, pairs.firsts, places)
             seen, inverse = np.unique(first, return_inverse=True)
             stats = take(after, firsts, seen)[inverse]
             total = np.maximum(1, stats[:, 0])
             left = np.where(stats[:, 0] > 0, stats[:, 1:] @ off_pairs[1:] / total, 1.0)
-            chance = (both - off_pairs[np.minimum(both, 3)]) / total + left * single
+            double = (both - off_pairs[np.minimum(both, 3)]) / total + left * single
+            context, keys = pairs.triples(places, second, owner)
+            distinct, back = np.unique(keys, return_inverse=True)
+            found = search(triple_keys, [*np.searchsorted(distinct, pairs.triple_edges), len(distinct)], distinct, triple_firsts)
+            all_three = take(triple_counts, triple_firsts, np.where((context >= 0) & (second >= 0), found[back], -1))
+            total = take(pair_counts, pairs.firsts, context)
+            chance = np.where(total > 0, (all_three - off_triples[np.minimum(all_three, 3)]) / np.maximum(1, total)
+                              + take(rest, pairs.ranges, context) * double, double)
             add = lambda values: np.bincount(owner, values, minlength=len(part))
             return [pa.array(np.bincount(owner, minlength=len(part))), pa.array(add(count > 0).astype(np.int64)),
                     pa.array(add(np.log10((count + 1) / (model.tokens + start + 1)))), pa.array(add(np.log10(chance)))]
