@@ -30,7 +30,7 @@ def _remainder(divisor: int):
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """How many secrets of each kind a document holds, where they are, and a digest of those found by fixed patterns."""
     docs = _table(spark, folder, "documents")
-    found = docs.select("doc_id", secrets.find_secrets(F.col("text")).alias("secrets"))
+    found = docs.select("doc_id", secrets.find_secrets(F.col("text"), ranks=secrets.common_words(docs.select("text"))).alias("secrets"))
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     fixed = F.filter("secrets", lambda s: s["kind"] != "guess")
