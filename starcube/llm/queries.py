@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcube.llm import (decontamination, html_text, language_model, mixing, near_duplicates, quality, secrets, sharding,
-                          token_files, toxicity)
+from starcube.llm import (decontamination, html_text, language_model, mixing, near_duplicates, quality, ranked_search, secrets,
+                          sharding, spelling, token_files, toxicity, vector_duplicates)
 from starcube.session import configure
 
 SHARDS = [f"shard-{k:04d}" for k in range(256)]
@@ -94,3 +94,18 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's token ids stand in the token files, and their checksum."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return token_files.round_trip(_table(spark, folder, "documents"), tokenizer)
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual form of each longer word that occurs twice or more, with misspellings planted in one of 31 runs."""
+    return spelling.spelling_forms(spelling.count_words(_table(spark, folder, "documents")))
+
+
+def duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate component of each embedding."""
+    return vector_duplicates.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.rank_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
