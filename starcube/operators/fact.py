@@ -1,14 +1,14 @@
 """The measurement fact: one row per (lake row, valid registry period) pair.
 
 Pairs come from the validity join.  Pairs whose object size overflows a
-32-bit integer are set aside in a quarantine.  The remaining pairs are
-numbered in a fixed order for the positional labels, and the eleven keys are
-computed from natural values with the same hash the dimensions use.
+32-bit integer are set aside in a quarantine.  The remaining pairs get labels by
+their place in a fixed order, and the eleven keys are computed from natural
+values with the same hash the dimensions use.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,8 +16,10 @@ from starcube.functions.keys import digest, field_text, key_of_values
 from starcube.functions.parsing import fits_int32, size_needed, utc_date
 from starcube.operators.matching import usable_periods, validity_pairs
 from starcube.operators.positions import (
-    BAND_LIMITS, FACT_ORDER, LICENCE_TAIL, STATUS_TAIL, add_labels, with_positions,
+    BAND_LIMITS, FACT_ORDER, LICENCE_TAIL, STATUS_TAIL, TIE_ORDER, add_labels, label_starts, order_key, with_band_starts,
+    with_positions,
 )
+from starcube.session import materialize
 
 SIZE_FACTOR = 32
 
@@ -125,15 +127,39 @@ def labelled_pairs(lake: DataFrame, registry: DataFrame, status_tail: int = STAT
     return add_labels(positioned, status_tail, licence_tail, limits)
 
 
+def stored_pairs(lake: DataFrame, registry: DataFrame, factor: int = SIZE_FACTOR) -> DataFrame:
+    """Kept pairs, written once, with a ``row_id`` that tells equal ones apart."""
+    return materialize(kept_pairs(matched_pairs(lake, registry, factor)).withColumn("row_id", F.monotonically_increasing_id()), "pairs")
+
+
+def banded_pairs(pairs: DataFrame, status_tail: int = STATUS_TAIL, licence_tail: int = LICENCE_TAIL,
+                 limits: tuple[int, int] = BAND_LIMITS) -> DataFrame:
+    """Stored pairs with all labels, but no exact positions, so that the pairs aren't sorted."""
+    starts = lambda total: label_starts(total, status_tail, licence_tail, limits)
+    return add_labels(with_band_starts(pairs, FACT_ORDER + TIE_ORDER, starts), status_tail, licence_tail, limits)
+
+
 def fact_from_labelled(labelled: DataFrame) -> DataFrame:
     """Project labelled pairs to the 17 fact columns."""
     columns = {**core_keys(), **label_keys(), **measures()}
     return key_texts(labelled).select(*[columns[name].alias(name) for name in FACT_COLUMNS])
 
 
-def build_fact(lake: DataFrame, registry: DataFrame, **params) -> DataFrame:
+def numbered_fact(labelled: DataFrame) -> DataFrame:
+    """The fact columns and ``occurrence``, which numbers rows of one file and equipment period in the fact's order.
+
+    Groups are as small as the repeats of a file.
+    """
+    columns = {**core_keys(), **label_keys(), **measures()}
+    within = Window.partitionBy("object_id", "configuration_key").orderBy("_order")
+    return (key_texts(labelled).select(*[columns[name].alias(name) for name in FACT_COLUMNS],
+                                       order_key(labelled, FACT_ORDER + TIE_ORDER).alias("_order"))
+            .withColumn("occurrence", F.row_number().over(within)).drop("_order"))
+
+
+def build_fact(lake: DataFrame, registry: DataFrame, factor: int = SIZE_FACTOR, **params) -> DataFrame:
     """The 17-column measurement fact from cleaned lake and registry rows."""
-    return fact_from_labelled(labelled_pairs(lake, registry, **params))
+    return fact_from_labelled(banded_pairs(stored_pairs(lake, registry, factor), **params))
 
 
 def core_fact(pairs: DataFrame) -> DataFrame:

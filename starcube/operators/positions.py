@@ -15,12 +15,20 @@ the way a distributed zip-with-index works:
 
 The total n comes from the same tiny table, so no value goes through the
 driver.
+
+Labels alone need no numbering: they change at a few positions only.
+:func:`with_band_starts` finds the rows at these positions by sampling and
+counting, which narrows the place of each until it holds few rows, and compares
+every row with them.  Nothing is sorted but those few rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starcube.operators.dimensions import (
     COLLECTION_BANDS, LICENCE_CC, LICENCE_MIT, STATUS_ACTIVE, STATUS_DELETED,
@@ -36,6 +44,11 @@ STATUS_TAIL = 10
 LICENCE_TAIL = 50
 BAND_LIMITS = (6000, 12000)
 
+# What tells rows apart that the fact's order leaves tied, so that repeated builds label them alike.
+TIE_ORDER = ["end_ts", "delta", "sampling_rate", "received_at", "station", "network", "row_id"]
+
+ROWS_TO_SORT, SAMPLED_ROWS = 100_000, 4_096
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
@@ -59,6 +72,79 @@ def with_positions(df: DataFrame, order: list[str], position: str = "position",
             .drop("_part", "_local", "_offset"))
 
 
+def order_key(df: DataFrame, order: list[str]) -> Column:
+    """The columns of ``order`` as one comparable value, nulls lowest; instants and dates are numbers in it."""
+    as_number = {"timestamp": F.unix_micros, "date": F.unix_date}
+    kinds = dict(df.dtypes)
+    return F.struct(*[as_number.get(kinds[c], lambda column: column)(F.col(c)).alias(c) for c in order])
+
+
+def _key_literal(key: Row, kind: T.StructType) -> Column:
+    return F.struct(*[F.lit(key[f.name]).cast(f.dataType).alias(f.name) for f in kind.fields])
+
+
+def keys_at(df: DataFrame, order: list[str], ranks: list[int], total: int) -> dict[int, Column]:
+    """The order keys of the rows at some zero-based ranks among the ``total`` rows of ``df``, without sorting it.
+
+    The keys of a sample enclose each rank between two keys; counting the rows
+    up to them gives the exact ranks of both.  That is repeated in between until
+    few rows are left, which are sorted.  Keys must be distinct.
+    """
+    keys = df.select(order_key(df, order).alias("key"))
+    kind = keys.schema["key"].dataType
+    up_to = lambda key: F.col("key") <= _key_literal(key, kind)
+    places = {rank: (None, None, 0, total) for rank in ranks}  # after, up to, rows up to ``after``, rows in between
+
+    def between(after: Row | None, last: Row | None) -> DataFrame:
+        rows = keys if after is None else keys.filter(~up_to(after))
+        return rows if last is None else rows.filter(up_to(last))
+
+    while large := {place for place in places.values() if place[3] > ROWS_TO_SORT}:
+        for after, last, before, size in large:
+            sample = sorted_sample(between(after, last), size)
+            inside = [rank for rank, place in places.items() if place == (after, last, before, size)]
+            cuts = []
+            for rank in inside:
+                share = (rank - before) / size
+                middle, margin = share * len(sample), 2 + 4 * (len(sample) * share * (1 - share)) ** 0.5
+                cuts += [k for k in (int(middle - margin), int(middle + margin)) if 0 <= k < len(sample)]
+            cuts = [sample[k] for k in sorted(set(cuts))]
+            counts = between(after, last).agg(F.count("*"), *[F.count_if(up_to(cut)) for cut in cuts]).first()[1:]
+            edges = [(after, 0), *zip(cuts, counts), (last, size)]
+            for rank in inside:
+                k = next(k for k in range(1, len(edges)) if rank - before < edges[k][1])
+                places[rank] = (edges[k - 1][0], edges[k][0], before + edges[k - 1][1], edges[k][1] - edges[k - 1][1])
+    found = {}
+    for rank, (after, last, before, _) in places.items():
+        found[rank] = _key_literal(between(after, last).sort("key").offset(rank - before).first()["key"], kind)
+    return found
+
+
+def sorted_sample(keys: DataFrame, size: int) -> list[Row]:
+    """About SAMPLED_ROWS of the ``size`` keys, in order."""
+    return [row["key"] for row in keys.sample(min(1.0, SAMPLED_ROWS / size), seed=size % 1_000_003).sort("key").collect()]
+
+
+def with_band_starts(df: DataFrame, order: list[str], starts: Callable[[int], list[int]]) -> DataFrame:
+    """Add the row count ``n`` and, as ``position``, the last of ``starts(n)`` that each row's position in ``order`` has reached (0 before all).
+
+    Labels that change at these positions only are the same as from exact ones.
+    """
+    total = df.count()
+    inner = sorted({start for start in starts(total) if 0 < start < total})
+    keys = keys_at(df, order, inner, total)
+    own, position = order_key(df, order), F.lit(0)
+    for start in inner:
+        position = F.when(own >= keys[start], F.lit(start)).otherwise(position)
+    return df.withColumns({"position": position.cast("bigint"), "n": F.lit(total).cast("bigint")})
+
+
+def label_starts(total: int, status_tail: int = STATUS_TAIL, licence_tail: int = LICENCE_TAIL,
+                 limits: tuple[int, int] = BAND_LIMITS) -> list[int]:
+    """The positions at which a label changes."""
+    return [*limits, total - licence_tail, total - status_tail]
+
+
 def status_label(position: Column, n: Column, tail: int = STATUS_TAIL) -> Column:
     """'apagado' (deleted) for the last ``tail`` positions, 'ativo' before them."""
     return F.when(position >= n - F.lit(tail), F.lit(STATUS_DELETED)).otherwise(F.lit(STATUS_ACTIVE))

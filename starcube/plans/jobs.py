@@ -515,14 +515,14 @@ def dimension_attribute_triples(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def observation_triples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return triples.observation_triples(load(spark, data_dir).fact)
+    return triples.observation_triples(load(spark, data_dir).numbered_fact)
 
 
 def publish_warehouse_rdf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole warehouse graph as N-Triples and Turtle; return the graph."""
     w = load(spark, data_dir)
     root = fresh_path(spark, "warehouse-rdf")
-    graph = w.spark.read.parquet(_write(triples.warehouse_graph(spark, w.fact, w.dims), f"{root}/triples"))
+    graph = w.spark.read.parquet(_write(triples.warehouse_graph(spark, w.numbered_fact, w.dims), f"{root}/triples"))
     graph_files.write_ntriples(graph, f"{root}/ntriples", distinct=False)
     graph_files.write_turtle(graph, f"{root}/turtle", distinct=False)
     return graph

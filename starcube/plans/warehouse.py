@@ -1,9 +1,8 @@
 """The full warehouse build: cleaned inputs -> dimensions, labels, fact.
 
-:class:`Warehouse` holds the lazily built tables of one load.  The labelled
-pairs are checkpointed once (their positions must not change between the
-fact and the label dimensions), and every other table is a plan over the
-cleaned inputs.  :func:`write_warehouse` writes all tables as one commit.
+:class:`Warehouse` holds the lazily built tables of one load.  The matched
+pairs are written once (repeats must be labelled alike in the fact and the
+label dimensions), and every other table is a plan over the cleaned inputs.  :func:`write_warehouse` writes all tables as one commit.
 """
 
 from __future__ import annotations
@@ -70,11 +69,20 @@ class Warehouse:
     def labelled(self) -> DataFrame:
         return fact_ops.labelled_pairs(self.lake, self.registry, **self.params)
 
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return fact_ops.stored_pairs(self.lake, self.registry, self.params.get("factor", fact_ops.SIZE_FACTOR))
+
+    @cached_property
+    def banded(self) -> DataFrame:
+        """Pairs with their labels, for tables that show no positions."""
+        return fact_ops.banded_pairs(self.pairs, **{k: v for k, v in self.params.items() if k != "factor"})
+
     @cached_property
     def labels(self) -> DataFrame:
         """The few distinct labels that the fact carries, shared by the label dimensions."""
         columns = ["status", "licence_type", "required_role", "anonymize", "collection_date", "collection_ts"]
-        return materialize(self.labelled.select(*columns).distinct(), "labels")
+        return materialize(self.banded.select(*columns).distinct(), "labels")
 
     @cached_property
     def measured(self) -> DataFrame:
@@ -83,7 +91,12 @@ class Warehouse:
 
     @cached_property
     def fact(self) -> DataFrame:
-        return materialize(fact_ops.fact_from_labelled(self.labelled), "fact-measurement")
+        return materialize(fact_ops.fact_from_labelled(self.banded), "fact-measurement")
+
+    @cached_property
+    def numbered_fact(self) -> DataFrame:
+        """Fact rows with the numbers that their observations have in the graph."""
+        return fact_ops.numbered_fact(self.banded)
 
     @cached_property
     def overflow(self) -> DataFrame:

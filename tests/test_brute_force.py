@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from starcube.operators import components, intervals
+from starcube.operators import positions
 from starcube.operators.positions import status_label, with_positions
 
 
@@ -28,6 +29,21 @@ def test_status_tail(spark):
     assert {r.k for r in out.collect() if r.s == "apagado"} == set(range(15, 25))
 
 
+def test_band_starts_equal_exact_positions(spark, monkeypatch):
+    monkeypatch.setattr(positions, "ROWS_TO_SORT", 40)
+    monkeypatch.setattr(positions, "SAMPLED_ROWS", 60)
+    rng = random.Random(11)
+    rows = [(rng.choice([None, "a", "b"]), rng.choice([None, 1.5, float("nan"), -2.0]),
+             rng.choice([None, dt.date(2020, 1, 1), dt.date(2021, 1, 1)]), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "a string, b double, d date, id int").repartition(5)
+    order, starts = ["a", "b", "d", "id"], [0, 1, 700, 1500, 2990, 2999, 3000, 5000]
+    exact = {r.id: r.position for r in with_positions(df, order).collect()}
+    banded = positions.with_band_starts(df, order, lambda n: starts).collect()
+    assert {r.id: r.position for r in banded} == {i: max(s for s in starts if s <= p) for i, p in exact.items()}
+    assert {r.n for r in banded} == {3000}
+    assert positions.with_band_starts(df.limit(0), order, lambda n: starts).collect() == []
+
+
 def _ts(h, m=0, day=1):
     return dt.datetime(2024, 1, day, h, m, tzinfo=dt.timezone.utc)
 
