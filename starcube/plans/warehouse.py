@@ -19,7 +19,7 @@ from starcube.operators import fact as fact_ops
 from starcube.sources import tables
 from starcube.sources.store import TableSet, row_count_table
 from starcube.session import configure, materialize
-from starcube.sources.schemas import LAKE_COLUMNS, REGISTRY_COLUMNS
+from starcube.sources.schemas import LAKE_COLUMNS, LAKE_RAW, REGISTRY_COLUMNS, REGISTRY_CSV_HEADERS, REGISTRY_RAW
 
 DIMENSION_TABLES = ["dim_provider", "dim_configuration", "dim_start_date", "dim_end_date", "dim_start_time",
                     "dim_end_time", "dim_collection_date", "dim_collection_time", "dim_status", "dim_licence",
@@ -185,8 +185,8 @@ def load(spark: SparkSession, data_dir: str, **params) -> Warehouse:
 
 
 def write_warehouse(warehouse: Warehouse, out_dir: str, raw_lake: DataFrame | None = None,
-                    raw_registry: DataFrame | None = None) -> DataFrame:
-    """Write every table, the quarantines and the null audit as one commit.
+                    raw_registry: DataFrame | None = None, quarantines: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Write every table, the quarantines (``quarantines`` too) and the null audit as one commit.
 
     Tables of a run go to a fresh run folder; the commit record written last
     makes them the current warehouse, so a failed run changes nothing.
@@ -206,5 +206,27 @@ def write_warehouse(warehouse: Warehouse, out_dir: str, raw_lake: DataFrame | No
         store.write(run, "quarantine_lake", cleaning.lake_quarantine_full(raw_lake))
     if raw_registry is not None:
         store.write(run, "quarantine_registry", cleaning.registry_quarantine(raw_registry))
+    for name, rows in (quarantines or {}).items():
+        store.write(run, name, rows)
     store.commit(run, tables=sorted(written) + ["null_audit"])
     return row_count_table(written)
+
+
+def build_from_csv(spark: SparkSession, lake_path: str, registry_path: str, out_dir: str) -> DataFrame:
+    """Build the warehouse from folders of CSV deliveries and return its measurement fact.
+
+    The lake keeps its own column names; the registry has the headers of
+    :data:`~starcube.sources.schemas.REGISTRY_CSV_HEADERS`.  Rows with a field
+    that can't be read are quarantined with their raw text and the reason, beside
+    the quarantines and tables of :func:`write_warehouse`.
+    """
+    configure(spark)
+    lake = materialize(tables.read_csv_deliveries(spark, lake_path, LAKE_RAW), "csv-lake")
+    registry = materialize(tables.read_csv_deliveries(spark, registry_path, REGISTRY_RAW, REGISTRY_CSV_HEADERS), "csv-registry")
+    raw_lake, raw_registry = (cleaning.accepted(rows, schema.names) for rows, schema in ((lake, LAKE_RAW), (registry, REGISTRY_RAW)))
+    warehouse = Warehouse(spark, lambda: materialize(cleaning.clean_lake(raw_lake), "lake"),
+                          lambda: materialize(cleaning.clean_registry(raw_registry), "registry"))
+    unreadable = {"quarantine_csv_lake": lake, "quarantine_csv_registry": registry}
+    write_warehouse(warehouse, out_dir, raw_lake, raw_registry,
+                    {name: cleaning.rejected(rows).select("line", "reason") for name, rows in unreadable.items()})
+    return TableSet(spark, out_dir).read_latest("fact_measurement")

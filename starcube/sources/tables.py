@@ -35,6 +35,44 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     ])
 
 
+def read_csv_deliveries(spark: SparkSession, path: str, schema: T.StructType, rename: dict[str, str] | None = None) -> DataFrame:
+    """Rows of a folder of CSV files, each bound to ``schema`` by its own header line.
+
+    Files may have their columns in different orders, and more of them.  Every
+    line is parsed as text, and joined with the header of its file, of which
+    there is one row per file.  Empty fields are null.  ``reason`` names the first
+    field that can't be read as its type (``bad_<column>``), or is
+    ``wrong_number_of_fields``; it is null for a good row.  ``line`` keeps the raw text.
+
+    A file is UTF-8 text with one row per line: quoted fields can hold commas and
+    quotes, but no line breaks, so that Spark can split large files.  A header
+    must name every column of ``schema``; ``rename`` maps its names to those.  A
+    file without such a header has ``no_header`` as the reason of all its rows.
+    """
+    names = {f.name: f.name for f in schema.fields} | {name: header for header, name in (rename or {}).items()}
+    wanted = [names[f.name] for f in schema.fields]
+    # A comma, then quoted text with its quotes doubled, or text up to the next comma.
+    field = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*+)'
+    text = lambda cell: F.when(cell.startswith('"') & cell.endswith('"') & (F.length(cell) > 1),
+                               F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))).otherwise(cell)
+    rows = (spark.read.text(path).filter(F.col("value") != "")
+            .select(F.col("_metadata.file_path").alias("file"), F.regexp_replace("value", "^\\uFEFF", "").alias("value"))
+            .withColumn("cells", F.transform(F.regexp_extract_all(F.concat(F.lit(","), "value"), F.lit(field), 1),
+                                             lambda cell: F.nullif(text(cell), F.lit("")))))
+    is_header = F.size(F.array_except(F.array(*[F.lit(name) for name in wanted]), "cells")) == 0
+    headers = (rows.filter(F.col("value").contains(wanted[0])).filter(is_header)
+               .groupBy("file").agg(F.min("cells").alias("header")))
+    bound = rows.filter(~(F.col("value").contains(wanted[0]) & is_header)).join(headers, "file", "left")
+    raw = {f.name: F.get("cells", F.array_position("header", names[f.name]).cast("int") - 1) for f in schema.fields}
+    bound = bound.select("value", "header", "cells", *[cell.alias(f"raw_{name}") for name, cell in raw.items()])
+    read = {f.name: F.col(f"raw_{f.name}").try_cast(f.dataType) for f in schema.fields}
+    reason = (F.when(F.col("header").isNull(), "no_header")
+              .when(F.size("cells") != F.size("header"), "wrong_number_of_fields"))
+    for name, value in read.items():
+        reason = reason.when(F.col(f"raw_{name}").isNotNull() & value.isNull(), f"bad_{name}")
+    return bound.select(*[value.alias(name) for name, value in read.items()], reason.alias("reason"), F.col("value").alias("line"))
+
+
 def read_logical_table(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
     """Read a source as a logical table: names ignore case, values are trimmed.
 
