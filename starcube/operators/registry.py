@@ -115,3 +115,28 @@ def changed_stations(before: DataFrame, after: DataFrame) -> DataFrame:
     gone = before.exceptAll(after).select("station", "network")
     new = after.exceptAll(before).select("station", "network")
     return gone.unionByName(new).dropDuplicates()
+
+
+def registry_history(registry: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of each period, with the export that began it and the one that replaced it.
+
+    A period is identified by (station, network, valid_from); rows with a null
+    there are left out.  A version is a set of rows: first those of ``registry``
+    (``recorded_from`` is null), then those of each later export.  An export that
+    repeats the version before it starts none.  ``recorded_to`` is null for the
+    current version.  Sets are compared by their size and two sums of row hashes,
+    so no task has to gather one.
+    """
+    unknown = F.lit(None).cast("timestamp")
+    rows = registry.select(*REGISTRY_COLUMNS, unknown.alias("recorded_from")).unionByName(
+        updates.select(*REGISTRY_COLUMNS, F.col("exported_at").alias("recorded_from")))
+    rows = rows.dropna(subset=IDENTITY).dropDuplicates()
+    content = [*REGISTRY_COLUMNS, *[F.isnull(c) for c in REGISTRY_COLUMNS]]  # hashing skips nulls
+    total = lambda seed: F.sum(F.xxhash64(F.lit(seed), *content).cast("decimal(38,0)"))
+    sets = rows.groupBy(*IDENTITY, "recorded_from").agg(F.struct(F.count("*"), total(1), total(2)).alias("set"))
+    in_time = Window.partitionBy(*IDENTITY).orderBy(F.col("recorded_from").asc_nulls_first())
+    versions = (sets.withColumn("before", F.lag("set").over(in_time)).filter(~F.col("set").eqNullSafe(F.col("before")))
+                .withColumn("recorded_to", F.lead("recorded_from").over(in_time)))
+    started = versions.select(*[F.col(c).alias(f"v_{c}") for c in IDENTITY], F.col("recorded_from").alias("v_from"), "recorded_to")
+    same = [rows[c] == started[f"v_{c}"] for c in IDENTITY] + [rows["recorded_from"].eqNullSafe(started["v_from"])]
+    return rows.join(started, same).select(*REGISTRY_COLUMNS, "recorded_from", "recorded_to")

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from starcube.functions.parsing import INT32_MAX, size_needed
 from starcube.functions.terms import escape_literal
-from starcube.operators import cleaning, components, cube, intervals, lake_reports, matching, triples
+from starcube.operators import cleaning, components, cube, graph_checks, intervals, lake_reports, matching, triples
 from starcube.operators import fact as fact_ops
 from starcube.operators import registry as registry_ops
 from starcube.plans import incremental
-from starcube.plans.warehouse import load, tagged_lake, tagged_registry, write_warehouse
+from starcube.plans.warehouse import Warehouse, load, tagged_lake, tagged_registry, write_warehouse
 from starcube.session import configure, fresh_path, materialize, shared_dir
 from starcube.sources import graph_files, tables
 from starcube.sources.schemas import LAKE_COLUMNS, REGISTRY_COLUMNS
@@ -386,6 +386,19 @@ def upsert_registry_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.merge_registry(store, store.read_latest("registry"), _clean_updates(spark, data_dir))
 
 
+def build_registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each equipment period, stored with the rows that can't be read."""
+    w = load(spark, data_dir)
+    raw_updates = tables.read_registry_updates_raw(spark, data_dir)
+    store = TableSet(spark, fresh_path(spark, "registry-history"))
+    run = store.new_run()
+    store.write(run, "history", registry_ops.registry_history(w.registry, cleaning.clean_registry_updates(raw_updates)))
+    store.write(run, "quarantine_registry", cleaning.rejected(tagged_registry(spark, data_dir)).select("station", "network", "from_raw", "reason"))
+    store.write(run, "quarantine_updates", cleaning.registry_updates_quarantine(raw_updates))
+    store.commit(run, tables=["history"])
+    return store.read_latest("history")
+
+
 def refresh_fact_for_changed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact over the original registry, then only changed stations recomputed after the merge."""
     w = load(spark, data_dir)
@@ -520,14 +533,24 @@ def observation_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_warehouse_rdf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the whole warehouse graph as N-Triples and Turtle; return the graph."""
-    w = load(spark, data_dir)
     root = fresh_path(spark, "warehouse-rdf")
-    graph = w.spark.read.parquet(_write(triples.warehouse_graph(spark, w.numbered_fact, w.dims), f"{root}/triples"))
-    graph_files.write_ntriples(graph, f"{root}/ntriples", distinct=False)
+    graph = _published(load(spark, data_dir), root)
     graph_files.write_turtle(graph, f"{root}/turtle", distinct=False)
     return graph
 
 
-def _write(df: DataFrame, path: str) -> str:
-    df.write.mode("overwrite").parquet(path)
-    return path
+def _published(w: Warehouse, root: str) -> DataFrame:
+    """The whole warehouse graph, written under ``root`` as a table and as N-Triples."""
+    triples.warehouse_graph(w.spark, w.numbered_fact, w.dims).write.parquet(f"{root}/triples")
+    graph = w.spark.read.parquet(f"{root}/triples")
+    graph_files.write_ntriples(graph, f"{root}/ntriples", distinct=False)
+    return graph
+
+
+def warehouse_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members and observations per level of the cube, in the graph read back from its files and in the warehouse."""
+    w = load(spark, data_dir)
+    root = fresh_path(spark, "checked-rdf")
+    _published(w, root)
+    graph = materialize(graph_files.read_ntriples(spark, f"{root}/ntriples"), "graph-read-back")
+    return graph_checks.member_counts(graph, w.fact, w.dims)
