@@ -125,8 +125,8 @@ def sorted_sample(keys: DataFrame, size: int) -> list[Row]:
     return [row["key"] for row in keys.sample(min(1.0, SAMPLED_ROWS / size), seed=size % 1_000_003).sort("key").collect()]
 
 
-def with_band_starts(df: DataFrame, order: list[str], starts: Callable[[int], list[int]]) -> DataFrame:
-    """Add the row count ``n`` and, as ``position``, the last of ``starts(n)`` that each row's position in ``order`` has reached (0 before all).
+def band_starts(df: DataFrame, order: list[str], starts: Callable[[int], list[int]]) -> tuple[Column, Column]:
+    """For rows with the columns of ``order``, the last of ``starts(n)`` that their place among the n rows of ``df`` has reached (0 before all), and n.
 
     Labels that change at these positions only are the same as from exact ones.
     """
@@ -136,7 +136,13 @@ def with_band_starts(df: DataFrame, order: list[str], starts: Callable[[int], li
     own, position = order_key(df, order), F.lit(0)
     for start in inner:
         position = F.when(own >= keys[start], F.lit(start)).otherwise(position)
-    return df.withColumns({"position": position.cast("bigint"), "n": F.lit(total).cast("bigint")})
+    return position.cast("bigint"), F.lit(total).cast("bigint")
+
+
+def with_band_starts(df: DataFrame, order: list[str], starts: Callable[[int], list[int]]) -> DataFrame:
+    """``df`` with ``position`` and ``n`` as :func:`band_starts` gives them."""
+    position, total = band_starts(df, order, starts)
+    return df.withColumns({"position": position, "n": total})
 
 
 def label_starts(total: int, status_tail: int = STATUS_TAIL, licence_tail: int = LICENCE_TAIL,

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from hashlib import sha256
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starcube.functions.parsing import INT32_MAX, size_needed
@@ -20,7 +20,7 @@ from starcube.functions.terms import escape_literal
 from starcube.operators import cleaning, components, cube, graph_checks, intervals, lake_reports, matching, triples
 from starcube.operators import fact as fact_ops
 from starcube.operators import registry as registry_ops
-from starcube.plans import incremental
+from starcube.plans import graph_sync, incremental
 from starcube.plans.warehouse import Warehouse, load, tagged_lake, tagged_registry, write_warehouse
 from starcube.session import configure, fresh_path, materialize, shared_dir
 from starcube.sources import graph_files, tables
@@ -523,8 +523,11 @@ def time_member_triples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_attribute_triples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Members and attributes of the one-level dimensions, with literals escaped for quoting."""
-    found = triples.one_level_member_triples(load(spark, data_dir).dims)
-    return found.withColumn("object", F.when(F.col("kind") == "literal", escape_literal(F.col("object"))).otherwise(F.col("object")))
+    return _quotable(triples.one_level_member_triples(load(spark, data_dir).dims), F.col("kind") == "literal")
+
+
+def _quotable(graph: DataFrame, where: Column) -> DataFrame:
+    return graph.withColumn("object", F.when(where, escape_literal(F.col("object"))).otherwise(F.col("object")))
 
 
 def observation_triples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -554,3 +557,18 @@ def warehouse_member_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     _published(w, root)
     graph = materialize(graph_files.read_ntriples(spark, f"{root}/ntriples"), "graph-read-back")
     return graph_checks.member_counts(graph, w.fact, w.dims)
+
+
+def sync_published_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What later registry exports change in the published graph, also written as N-Triples files to delete and to add.
+
+    As in :func:`dimension_attribute_triples`, literals of equipment periods are escaped for quoting here.
+    """
+    w = load(spark, data_dir)
+    merged = materialize(registry_ops.merge_updates(w.registry, _clean_updates(spark, data_dir)), "merged-registry")
+    changes = materialize(graph_sync.graph_changes(w, merged), "graph-changes")
+    root = fresh_path(spark, "graph-sync")
+    for change in ("delete", "add"):
+        graph_files.write_ntriples(changes.filter(F.col("change") == change), f"{root}/{change}", distinct=False)
+    periods = F.col("subject").startswith(triples.MEMBERS + "configuration/")
+    return _quotable(changes, periods & (F.col("kind") == "literal"))
