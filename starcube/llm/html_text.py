@@ -32,7 +32,8 @@ VOID = set("area base br col embed hr img input link meta source track wbr".spli
 _HIDDEN = "script|style|noscript|template|svg|select|textarea|title"
 _MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)"
-    r"""|<(/?)([a-z][a-z0-9-]*)((?:[^>"']|"[^"]*"|'[^']*')*)(?:>|\Z)""", re.S | re.I)
+    # Only a quote right after "=" opens a value that may hold ">".
+    r"""|<(/?)([a-z][a-z0-9-]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)(?:>|\Z)""", re.S | re.I)
 _HINTS = re.compile(r"""\b(?:class|id|role)\s*=\s*["']?([^"'>]*)""", re.I)
 _WORD = re.compile(r"[a-z]+")
 

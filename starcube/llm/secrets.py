@@ -10,7 +10,8 @@ unknown character costs as much as its class has members.  Values from
 pattern already covers them.
 
 Common words are a short list of password parts, then the words that stand in
-most documents, up to ``MOST_WORDS``: each task holds them all in memory.
+most documents: all that stand in so many that up to ``MOST_WORDS`` do, since each
+task holds them in memory.
 
 A null or empty text holds no secrets.  Spans count code points, end exclusive.
 """
@@ -18,6 +19,7 @@ A null or empty text holds no secrets.  Spans count code points, end exclusive.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from itertools import accumulate
 from math import log10
@@ -26,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starcube.session import materialize
+
 KINDS = ("assign", "access", "hex", "guess")
 
 ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
@@ -89,7 +93,11 @@ def common_words(text: DataFrame) -> dict[str, int]:
     """The rank of each common word, by the number of texts in the only column of ``text`` that hold it; one text is not enough."""
     words = F.array_distinct(F.regexp_extract_all(F.lower(text.columns[0]), F.lit(rf"(?<!\p{{L}})\p{{L}}{{3,{LONGEST_WORD}}}(?!\p{{L}})"), F.lit(0)))
     counted = text.select(F.explode(words).alias("word")).groupBy("word").agg(F.count("*").alias("texts")).filter("texts > 1")
-    found = [row["word"] for row in counted.orderBy(F.desc("texts"), "word").limit(MOST_WORDS).collect()]
+    counted = materialize(counted, "common-words")
+    often = counted.groupBy("texts").agg(F.count("*").alias("words")).orderBy(F.desc("texts")).collect()
+    total = accumulate(row["words"] for row in often)
+    least = min((row["texts"] for row, words in zip(often, total) if words <= MOST_WORDS), default=None)
+    found = [row["word"] for row in counted.filter(F.col("texts") >= least).orderBy(F.desc("texts"), "word").collect()] if least else []
     return {word: rank for rank, word in reversed([*enumerate([*WORDS, *found], 1)])}
 
 
@@ -127,9 +135,11 @@ def secrets_of(text: str, min_guesses: float, ranks: dict[str, int] = _RANKS) ->
     low = text.lower()
     if any(hint in low for hint in HINTS):
         found += [("assign", m.start(), m.end(), None) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
+        spans = sorted((a, b) for _, a, b, _ in found)
+        reach = [0, *accumulate((b for _, b in spans), max)]  # how far the first spans go
         for m in CONTEXT.finditer(text):
             start, end = m.span(1)
-            if not any(a <= start and end <= b for _, a, b, _ in found) and (cost := guess_cost(m[1], ranks)) >= min_guesses:
+            if reach[bisect_right(spans, start, key=lambda span: span[0])] < end and (cost := guess_cost(m[1], ranks)) >= min_guesses:
                 found.append(("guess", start, end, cost))
     found.sort(key=lambda x: (x[1], KINDS.index(x[0])))
     return [{"kind": k, "start": a, "end": b, "log10_guesses": c} for k, a, b, c in found]
