@@ -8,11 +8,13 @@ The counts are stored in the folder shared by the cluster, as sorted arrays in p
 about equal size:
 
     words-hash, words-count    hashes of the words in order, and how often they occur
-    pairs-key, pairs-count     (first word, second word) by their places in the word arrays, and how often
+    pairs-start, pairs-next    for each first word: where its second words start in the other array, which has their
+                               places in the word arrays in order
+    pairs-count                how often each pair occurs
     pairs-before               for each pair: how many different words it follows, or how often it starts a text
     after                      for each first word: the sum of pairs-before, and how many pairs have one, two, more
     before                     for each word: how many different words it follows
-    triples-key, triples-count (pair, next word) by their places, and how often
+    triples-start, -next, -count  the same for pairs and the words after them
     triples-rest               for each pair: the share of chances left to words that never followed it
 
 Workers map these files into memory, so all tasks of a machine share one copy
@@ -122,6 +124,13 @@ def _discounts(often: list[int]) -> tuple[float, float, float]:
     return tuple(float(np.clip(k - (k + 1) * y * b / a, 0.1, k - 0.1)) for k, a, b in ((1, n1, n2), (2, n2, n3), (3, n3, n4)))
 
 
+def _store_followed(folder: str, name: str, part: int, context: np.ndarray, following: np.ndarray, width: int) -> None:
+    """Store which words follow each of ``width`` contexts, given as sorted pairs."""
+    starts = np.searchsorted(context, np.arange(width + 1))
+    _store(folder, f"{name}-start-{part}", starts.astype(np.min_scalar_type(len(context))))
+    _store(folder, f"{name}-next-{part}", following.astype(np.uint32))
+
+
 class Words:
     """Places of words in the sorted arrays of all parts."""
 
@@ -155,6 +164,28 @@ def search(parts: list[np.ndarray], cuts: list[int], keys: np.ndarray, firsts: n
     return places
 
 
+def find_next(starts: list[np.ndarray], following: list[np.ndarray], ranges: np.ndarray, firsts: np.ndarray,
+              context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The place of each ``word`` among those that follow its ``context``, or -1; ``ranges`` are the first contexts of the parts."""
+    places = np.full(len(context), -1)
+    owner = np.searchsorted(ranges, context, side="right") - 1
+    for k in np.unique(owner[(context >= 0) & (word >= 0)]):
+        if not len(following[k]):
+            continue
+        own = np.flatnonzero((owner == k) & (context >= 0) & (word >= 0))
+        low, high = (starts[k][context[own] - ranges[k] + d].astype(np.int64) for d in (0, 1))
+        end, open_ = high.copy(), np.flatnonzero(low < high)
+        while len(open_):
+            middle = (low[open_] + high[open_]) // 2
+            less = following[k][middle] < word[own[open_]]
+            low[open_[less]], high[open_[~less]] = middle[less] + 1, middle[~less]
+            open_ = open_[low[open_] < high[open_]]
+        hit = low < end
+        hit[hit] = following[k][low[hit]] == word[own[hit]]
+        places[own[hit]] = firsts[k] + low[hit]
+    return places
+
+
 def take(parts: list[np.ndarray], firsts: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The values at ``places``, in any order, of arrays that are split into parts; zero at -1."""
     values = np.zeros((len(places), *parts[0].shape[1:]), float if any(x.dtype.kind == "f" for x in parts) else np.int64)
@@ -201,18 +232,18 @@ class Pairs:
     """
 
     def __init__(self, words: Words, sizes: list[int]):
-        self.firsts = np.concatenate([[0], np.cumsum(sizes)])
-        self.edges = words.firsts[:-1].astype(np.uint64) << np.uint64(32)
-        self.keys = words.pairs("pairs-key", sizes)
+        self.firsts, self.contexts = np.concatenate([[0], np.cumsum(sizes)]), words.firsts.copy()
+        self.contexts[-1] += 1  # the start mark comes after the last word
+        self.starts = words.pairs("pairs-start", (np.diff(self.contexts) + 1).tolist())
+        self.following = words.pairs("pairs-next", sizes)
         self.bits = np.uint64(int(words.firsts[-1]).bit_length())
         self.ranges = triple_ranges(sizes)
         self.triple_edges = self.ranges[:-1].astype(np.uint64) << self.bits
 
-    def find(self, keys: np.ndarray, known: np.ndarray) -> np.ndarray:
-        """The place of each pair, or -1."""
-        distinct, back = np.unique(keys, return_inverse=True)
-        places = search(self.keys, [*np.searchsorted(distinct, self.edges), len(distinct)], distinct, self.firsts)[back]
-        return np.where(known, places, -1)
+    def find(self, keys: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The place of each pair, or -1; equal ``keys`` mark equal pairs."""
+        _, one, back = np.unique(keys, return_index=True, return_inverse=True)
+        return find_next(self.starts, self.following, self.contexts[:-1], self.firsts, first[one], second[one])[back]
 
     def triples(self, places: np.ndarray, second: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For each pair, the place of the pair before it in the same text, or -1, and the key of both together."""
@@ -260,7 +291,8 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
 
     def store_pairs(table: pa.Table) -> pa.Table:
         part, keys, counts = _unpacked(table)
-        _store(folder, f"pairs-key-{part}", keys)
+        _store_followed(folder, "pairs", part, (keys >> np.uint64(32)).astype(np.int64) - firsts[part], keys & np.uint64(0xFFFFFFFF),
+                        firsts[part + 1] - firsts[part])
         _store(folder, f"pairs-count-{part}", counts)
         found = pa.Table.from_batches(_packed(iter([keys & np.uint64(0xFFFFFFFF)]), firsts[:-1].astype(np.uint64)))
         once = lambda value, kind: pa.array([value] + [None] * (len(found) - 1), kind)
@@ -290,25 +322,27 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
         pairs = Pairs(words, pair_sizes)
 
         def found(part: pa.Array) -> np.ndarray:
-            keys, _, second, owner = _pair_keys(part, words, start)
-            context, triples = pairs.triples(pairs.find(keys, second >= 0), second, owner)
+            keys, first, second, owner = _pair_keys(part, words, start)
+            context, triples = pairs.triples(pairs.find(keys, first, second), second, owner)
             return triples[context >= 0]
 
         yield from _packed((found(part) for batch in batches for _, part in slices(batch.column("text"))), pairs.triple_edges)
 
     def store_triples(table: pa.Table) -> pa.Table:
         part, keys, counts = _unpacked(table)
-        _store(folder, f"triples-key-{part}", keys)
+        pairs = Pairs(Words(folder, edges, sizes), pair_sizes)
+        context, following = (keys >> pairs.bits).astype(np.int64), keys & ((np.uint64(1) << pairs.bits) - np.uint64(1))
+        _store_followed(folder, "triples", part, context - ranges[part], following, ranges[part + 1] - ranges[part])
         _store(folder, f"triples-count-{part}", counts)
         _store(folder, f"triples-often-{part}", np.array([len(keys), *_often(counts)]))
-        pairs = Pairs(Words(folder, edges, sizes), pair_sizes)
-        middle = take(pairs.keys, pairs.firsts, (keys >> pairs.bits).astype(np.int64)).astype(np.uint64) << np.uint64(32)
-        return pa.Table.from_batches(_packed(iter([middle | keys & ((np.uint64(1) << pairs.bits) - np.uint64(1))]), pair_edges))
+        middle = take(pairs.following, pairs.firsts, context).astype(np.uint64) << np.uint64(32)
+        return pa.Table.from_batches(_packed(iter([middle | following]), pair_edges))
 
     def store_pairs_before(table: pa.Table) -> pa.Table:
         part, keys, counts = _unpacked(table)
-        stored, often = (np.load(f"{_local(folder)}/pairs-{name}-{part}.npy", "r") for name in ("key", "count"))
-        first = (stored >> np.uint64(32)).astype(np.int64)
+        starts, following, often = (np.load(f"{_local(folder)}/pairs-{name}-{part}.npy", "r") for name in ("start", "next", "count"))
+        first = np.repeat(np.arange(firsts[part], firsts[part + 1]), np.diff(starts.astype(np.int64)))
+        stored = first.astype(np.uint64) << np.uint64(32) | following
         before = np.where(first == start, often, 0).astype(np.int64)
         before[np.searchsorted(stored, keys)] = counts
         _store(folder, f"pairs-before-{part}", before.astype(np.min_scalar_type(before.max())))
@@ -326,10 +360,11 @@ def fit_language_model(docs: DataFrame) -> LanguageModel:
     triple_discounts = _discounts(np.sum(triples, axis=0).tolist()[1:])
 
     def store_rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, off = np.uint64(start.bit_length()), np.array([0.0, *triple_discounts])
+        off = np.array([0.0, *triple_discounts])
         for part in (k for batch in batches for k in batch.column("id").to_pylist() if triples[k][0]):
-            keys, counts = (np.load(f"{_local(folder)}/triples-{name}-{part}.npy", "r") for name in ("key", "count"))
-            pair, width = (keys >> bits).astype(np.int64) - ranges[part], ranges[part + 1] - ranges[part]
+            starts, counts = (np.load(f"{_local(folder)}/triples-{name}-{part}.npy", "r") for name in ("start", "count"))
+            width = len(starts) - 1
+            pair = np.repeat(np.arange(width), np.diff(starts.astype(np.int64)))
             taken, total = (np.bincount(pair, x, width) for x in (off[np.minimum(counts, 3)], counts))
             _store(folder, f"triples-rest-{part}", (taken / np.maximum(1, total)).astype(np.float32))
         yield from ()
@@ -358,7 +393,8 @@ def score_texts(text: Column, model: LanguageModel) -> Column:
         firsts[-1] += 1
         word_counts, before, after = words.arrays("words-count"), words.arrays("before"), words.arrays("after", 4)
         pair_counts, pairs_before = (words.pairs(name, model.pair_sizes) for name in ("pairs-count", "pairs-before"))
-        triple_keys, triple_counts = (words.pairs(name, model.triple_sizes) for name in ("triples-key", "triples-count"))
+        triple_starts = words.pairs("triples-start", (np.diff(pairs.ranges) + 1).tolist())
+        triple_next, triple_counts = (words.pairs(name, model.triple_sizes) for name in ("triples-next", "triples-count"))
         rest, triple_firsts = words.pairs("triples-rest", np.diff(pairs.ranges).tolist()), np.concatenate([[0], np.cumsum(model.triple_sizes)])
         off_words, off_pairs, off_triples = (np.array([0.0, *d]) for d in (model.word_discounts, model.pair_discounts, model.triple_discounts))
         spare = np.dot(off_words[1:], model.followed_often) / max(1, model.followed) if model.followed else 1.0
@@ -368,17 +404,16 @@ def score_texts(text: Column, model: LanguageModel) -> Column:
             seen, inverse = np.unique(second, return_inverse=True)
             count, follows = (take(x, words.firsts, seen)[inverse] for x in (word_counts, before))
             single = (follows - off_words[np.minimum(follows, 3)]) / max(1, model.followed) + spare / (start + 1)
-            places = pairs.find(keys, (first >= 0) & (second >= 0))
+            places = pairs.find(keys, first, second)
             both = take(pairs_before, pairs.firsts, places)
             seen, inverse = np.unique(first, return_inverse=True)
             stats = take(after, firsts, seen)[inverse]
             total = np.maximum(1, stats[:, 0])
             left = np.where(stats[:, 0] > 0, stats[:, 1:] @ off_pairs[1:] / total, 1.0)
             double = (both - off_pairs[np.minimum(both, 3)]) / total + left * single
-            context, keys = pairs.triples(places, second, owner)
-            distinct, back = np.unique(keys, return_inverse=True)
-            found = search(triple_keys, [*np.searchsorted(distinct, pairs.triple_edges), len(distinct)], distinct, triple_firsts)
-            all_three = take(triple_counts, triple_firsts, np.where((context >= 0) & (second >= 0), found[back], -1))
+            context, _ = pairs.triples(places, second, owner)
+            found = find_next(triple_starts, triple_next, pairs.ranges[:-1], triple_firsts, context, second)
+            all_three = take(triple_counts, triple_firsts, found)
             total = take(pair_counts, pairs.firsts, context)
             chance = np.where(total > 0, (all_three - off_triples[np.minimum(all_three, 3)]) / np.maximum(1, total)
                               + take(rest, pairs.ranges, context) * double, double)
