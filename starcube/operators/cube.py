@@ -238,24 +238,21 @@ def rollup_provider(view: DataFrame) -> DataFrame:
 def one_level_totals(view: DataFrame) -> DataFrame:
     """Totals per member of status, licence, permissions, configuration and data object.
 
-    Every fact row is expanded to its five (dimension, member) pairs and the
-    expansion is aggregated once, with one total row per dimension.
+    One pass groups the fact by each of the five and by nothing; the grand total
+    is then shown once per dimension, with a null member.
     """
-    members = F.array(
-        F.struct(F.lit("status").alias("dimension"), F.col("status").alias("member")),
-        F.struct(F.lit("licence").alias("dimension"), F.col("licence_type").alias("member")),
-        F.struct(F.lit("permissions").alias("dimension"),
-                 F.concat_ws("|", F.coalesce("required_role", F.lit("")), F.coalesce("anonymize", F.lit("")))
-                 .alias("member")),
-        F.struct(F.lit("configuration").alias("dimension"),
-                 F.coalesce(F.col("configuration_key"), F.lit("null")).alias("member")),
-        F.struct(F.lit("data_object").alias("dimension"), F.col("object_id").alias("member")),
-    )
-    expanded = view.select(F.inline(members), "size", "npts", "delta", "sampling_rate", "calibration")
-    agg = expanded.groupingSets([["dimension", "member"], ["dimension"]], "dimension", "member").agg(
-        F.grouping_id().alias("_gid"), *measure_columns())
-    return agg.select("dimension", F.when(F.col("_gid") == 0, F.col("member")).alias("member"),
-                      *[c for c in agg.columns if c not in ("dimension", "member", "_gid")])
+    members = {
+        "status": F.col("status"), "licence": F.col("licence_type"),
+        "permissions": F.concat_ws("|", F.coalesce("required_role", F.lit("")), F.coalesce("anonymize", F.lit(""))),
+        "configuration": F.coalesce(F.col("configuration_key"), F.lit("null")), "data_object": F.col("object_id"),
+    }
+    rows = view.select(*[member.alias(f"{name}_member") for name, member in members.items()],
+                       "size", "npts", "delta", "sampling_rate", "calibration")
+    columns = [f"{name}_member" for name in members]
+    totals = rollup_groups(rows, columns, {**{name: [f"{name}_member"] for name in members}, "all": []})
+    shown = F.when(F.col("level") == "all", F.array(*[F.lit(name) for name in members])).otherwise(F.array("level"))
+    return totals.select(F.explode(shown).alias("dimension"), F.coalesce(*columns).alias("member"),
+                         *[c for c in totals.columns if c not in columns and c != "level"])
 
 
 # --- integrity ---------------------------------------------------------------------
