@@ -82,3 +82,13 @@ def test_a_new_checkpoint_on_an_existing_table_adds_its_batches(spark):
         batch = batch.withColumns({"starttime": F.lit("2021-01-01 00:00:00+00:00"), "endtime": F.lit("2021-01-01 01:00:00+00:00")})
         lake_stream.upsert_batch(store, batch, 0, stream)
     assert {r.filename for r in lake_stream.read_current(store).collect()} == {"N.A.1", "N.A.2"}  # a repeated batch adds nothing
+
+
+def test_a_second_stream_keeps_the_fact_rows_of_the_first(spark, small_dir):
+    root = tempfile.mkdtemp(prefix="two-fact-streams-")
+    registry = cleaning.clean_registry(tables.read_registry_raw(spark, small_dir))
+    batch = tables.read_lake_raw(spark, small_dir)
+    for stream in ("first", "second", "second"):
+        fact_stream.write_batch(batch, 0, registry, root, stream)
+    rows = core_fact(kept_pairs(matched_pairs(cleaning.clean_lake(batch), registry))).count()
+    assert fact_stream.read_output(spark, root).count() == 2 * rows > 0
