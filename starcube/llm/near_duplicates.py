@@ -18,8 +18,9 @@ in percent of all), and linked documents form components.
 5. Where a bucket still holds several components, a link between two documents
    that aren't hubs may be missing.  All documents of such buckets go through
    an exact join: if two sets overlap enough, the rarest shingle they share is
-   among the rarest few of each.  Copies of one text share common shingles but
-   their own edits are rare, so few pairs arise.
+   among the rarest few of each, and among fewer still of the smaller set.
+   Texts from one template that overlap too little each have more rare shingles
+   of their own than that, so few pairs arise.
 6. Union-find over all links, as large-star and small-star steps.
 
 Documents without words (null, empty) are linked with nothing.
@@ -166,10 +167,13 @@ def _rare_pairs(sets: DataFrame, components: DataFrame, percent: int) -> DataFra
               .select("doc", "n", "component", F.posexplode(F.slice("order", F.lit(1), F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1)))
               .filter("col.holders > 1").select("doc", "n", "component", "pos", "col.shingle"))
     a, b = (materialize(ranked, "rare-shingles").toDF(*[f"{c}_{side}" for c in ("doc", "n", "component", "pos")], "shingle") for side in "ab")
-    needed = (F.col("n_a") + F.col("n_b")) * percent / (100 + percent)
-    return (a.join(b, "shingle").filter((F.col("doc_a") < F.col("doc_b")) & (F.col("component_a") != F.col("component_b"))
-                                        & (F.col("n_a") - F.col("pos_a") >= needed) & (F.col("n_b") - F.col("pos_b") >= needed))
-            .select(F.col("doc_a").alias("a"), F.col("doc_b").alias("b")).distinct())
+    # ``a`` is the smaller set, so it shares at least as many shingles as with a set of its own size.
+    a = a.filter((F.col("n_a") - F.col("pos_a")) * (100 + percent) >= 2 * percent * F.col("n_a"))
+    needed = (F.col("n_a") + F.col("n_b")) * percent
+    enough = [(F.col(f"n_{side}") - F.col(f"pos_{side}")) * (100 + percent) >= needed for side in "ab"]
+    return (a.join(b, "shingle").filter((F.struct("n_a", "doc_a") < F.struct("n_b", "doc_b")) & (F.col("component_a") != F.col("component_b"))
+                                        & enough[0] & enough[1])
+            .select(F.least("doc_a", "doc_b").alias("a"), F.greatest("doc_a", "doc_b").alias("b")).distinct())
 
 
 def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:

@@ -10,7 +10,9 @@ longer or shorter.
 By chance, a clean text of n words holds K n exp(-lambda s) passages scoring s
 or more, where lambda solves E[exp(lambda score)] = 1 over clean texts.  The
 scores of all passages beyond chance are summed, and the sum's probability
-under chance gives the document's score: 0.5 where it equals ``chance``.
+under chance gives the document's score: 0.5 where it equals the model's
+``chance``, the limit with the fewest errors on labelled documents.  Each half
+of them is judged for this by the words of the other half.
 
 Null and empty texts have no words and score near 0.
 """
@@ -18,7 +20,7 @@ Null and empty texts have no words and score near 0.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import exp, lgamma, log
 
 import numpy as np
@@ -28,6 +30,7 @@ from pyspark.sql import functions as F
 
 from starcube.llm.labelled import labelled_texts
 from starcube.llm.texts import LOWER, Flat, mix, slices, text_families
+from starcube.session import materialize
 
 _BITS = 20
 _STEMS = range(4, 9)
@@ -52,6 +55,7 @@ class ToxicityModel:
     scores: np.ndarray
     cost: float
     decay: float
+    chance: float = 1e-2
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 30_000, prior: float = 20.0, margin: float = 1.0,
@@ -68,26 +72,35 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 30_000, prior
             yield pa.array(np.concatenate([text_families(part) for _, part in slices(batch)] or [[]]), pa.int64())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, (1 << _BITS) + 1), np.int64)  # the last column counts documents
+        seen = np.zeros((4, (1 << _BITS) + 1), np.int64)  # rows: twice the half plus the label; the last column counts documents
         for batch in batches:
-            toxic = np.asarray(batch.column("label")) == 1
+            kinds = 2 * np.asarray(batch.column("half")) + np.asarray(batch.column("label"))
             for first, part in slices(batch.column("text")):
                 flat = Flat(part, LOWER)
                 starts, ends = flat.words()
                 once = np.unique(flat.owner(starts) << _BITS | _stems(flat, starts, ends))
-                for kind in (0, 1):
-                    of_kind = toxic[first:first + flat.count] == kind
+                for kind in range(4):
+                    of_kind = kinds[first:first + flat.count] == kind
                     np.add.at(seen[kind], once[of_kind[once >> _BITS]] & ((1 << _BITS) - 1), 1)
                     seen[kind, -1] += of_kind.sum()
         used = np.flatnonzero(seen.sum(axis=0))
-        yield pa.record_batch({"word": used.astype(np.int32), "clean": seen[0][used], "toxic": seen[1][used]})
-
-    counted = (labelled_texts(docs, labels.filter("toxic in (0, 1)"), "toxic", sample).dropna()
-               .withColumn("family", family("text")).dropDuplicates(["family", "label"]).select("text", "label")
-               .mapInArrow(count, "word int, clean long, toxic long")
-               .groupBy("word").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")).toArrow())
-    seen = np.zeros((2, (1 << _BITS) + 1))
-    seen[0][counted["word"]], seen[1][counted["word"]] = counted["clean"], counted["toxic"]
+        yield pa.record_batch({"word": used.astype(np.int32), **{name: row[used] for name, row in zip(names, seen)}})
+
+    names = ["clean_0", "toxic_0", "clean_1", "toxic_1"]
+    known = materialize(labelled_texts(docs, labels.filter("toxic in (0, 1)"), "toxic", sample).dropna()
+                        .withColumn("family", family("text")).dropDuplicates(["family", "label"])
+                        .select("text", "label", F.pmod(F.xxhash64("family"), F.lit(2)).cast("int").alias("half")), "toxicity-sample")
+    counted = (known.mapInArrow(count, "word int, " + ", ".join(f"{name} long" for name in names))
+               .groupBy("word").agg(*[F.sum(name).alias(name) for name in names]).toArrow())
+    seen = np.zeros((4, (1 << _BITS) + 1))
+    for row, name in zip(seen, names):
+        row[counted["word"]] = counted[name]
+    model, *halves = (_word_scores(part, prior, margin, least, cost) for part in (seen[:2] + seen[2:], seen[2:], seen[:2]))
+    return replace(model, chance=_fewest_errors(known, halves, model.chance))
+
+
+def _word_scores(seen: np.ndarray, prior: float, margin: float, least: float, cost: float) -> ToxicityModel:
+    """The model of how many clean and toxic documents hold each word; the last column counts all."""
     documents, seen = seen[:, -1:], seen[:, :-1]
     if not documents.all():
         return ToxicityModel(np.full(1 << _BITS, -cost, np.float32), cost, 1.0)
@@ -103,6 +116,28 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 30_000, prior
     return ToxicityModel(scores.astype(np.float32), cost, max(low, 0.1))
 
 
+def _fewest_errors(known: DataFrame, models: list[ToxicityModel], usual: float) -> float:
+    """The chance that judges most of ``known`` (text, label, half) right, each half by its own model; ``usual`` if none finds any."""
+    limits = np.geomspace(1e-4, 0.3, 40)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        right = np.zeros(len(limits), np.int64)  # toxic documents found, less false alarms
+        for batch in batches:
+            labels, halves = np.asarray(batch.column("label")), np.asarray(batch.column("half"))
+            for half, model in enumerate(models):
+                own = np.flatnonzero(halves == half)
+                for first, part in slices(batch.column("text").take(pa.array(own))):
+                    for k, (log_p, _) in enumerate(_passages(part, model)):
+                        right += (2 * labels[own[first + k]] - 1) * (log_p <= np.log(limits))
+        yield pa.record_batch({"limit": np.arange(len(limits), dtype=np.int32), "right": right})
+
+    gained = known.mapInArrow(judge, "limit int, right long").groupBy("limit").agg(F.sum("right").alias("right")).toArrow()
+    right = np.zeros(len(limits), np.int64)
+    right[gained["limit"]] = gained["right"]
+    best = np.flatnonzero(right == right.max())
+    return float(limits[best[len(best) // 2]]) if right.max() > 0 else usual
+
+
 def maximal_passages(places: list[int], scores: list[float], cost: float) -> list[tuple[int, int, float]]:
     """(first, last, score) of every maximal-scoring run, given the positive words and what each other one costs.
 
@@ -138,7 +173,8 @@ def chance_of(passages: list[float], length: int, decay: float) -> float:
     return best
 
 
-def _score(part: pa.Array, model: ToxicityModel, chance: float) -> Iterator[dict]:
+def _passages(part: pa.Array, model: ToxicityModel) -> Iterator[tuple[float, list[dict]]]:
+    """For each text, the log of its probability under chance, and its passages beyond chance."""
     flat = Flat(part, LOWER)
     starts, ends = flat.words()
     stems = _stems(flat, starts, ends)
@@ -158,10 +194,10 @@ def _score(part: pa.Array, model: ToxicityModel, chance: float) -> Iterator[dict
                 if model.decay * s > log(_K * (length + 10)):
                     start, end = starts[words[k] + a] - flat.offsets[k], ends[words[k] + b] - flat.offsets[k]
                     passages.append({"start": int(points[start]), "end": int(points[end]), "score": s})
-        yield {"score": 1 / (1 + exp(min(600.0, log_p - log(chance)))), "passages": passages}
+        yield log_p, passages
 
 
-def score_toxicity(text: Column, model: ToxicityModel, chance: float = 1e-2) -> Column:
+def score_toxicity(text: Column, model: ToxicityModel) -> Column:
     """(score, passages) of each text; passages beyond chance are (start, end, score), in code points, end exclusive."""
     passage = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
     kind = pa.struct([("score", pa.float64()), ("passages", pa.list_(passage))])
@@ -169,6 +205,7 @@ def score_toxicity(text: Column, model: ToxicityModel, chance: float = 1e-2) ->
     @F.arrow_udf("struct<score:double,passages:array<struct<start:int,end:int,score:double>>>")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield pa.array([row for _, part in slices(batch) for row in _score(part, model, chance)], kind)
+            yield pa.array([{"score": 1 / (1 + exp(min(600.0, log_p - log(model.chance)))), "passages": passages}
+                            for _, part in slices(batch) for log_p, passages in _passages(part, model)], kind)
 
     return score(text)
