@@ -197,9 +197,9 @@ def rollup_levels(view: DataFrame, path: list[str], names: list[str], grain: lis
     return rollup_groups(view, columns, dict(zip(names, sets)))
 
 
-def rollup_groups(view: DataFrame, columns: list[str], groups: dict[str, list[str]]) -> DataFrame:
+def rollup_groups(view: DataFrame, columns: list[str], groups: dict[str, list[str]], measures: list[Column] | None = None) -> DataFrame:
     """Aggregate by each of ``groups`` (level name -> its columns) in one pass; columns outside a group are null."""
-    agg = view.groupingSets(list(groups.values()), *columns).agg(F.grouping_id().alias("_gid"), *measure_columns())
+    agg = view.groupingSets(list(groups.values()), *columns).agg(F.grouping_id().alias("_gid"), *(measures or measure_columns()))
     level = None
     for name, group in groups.items():
         gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in group)

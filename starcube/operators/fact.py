@@ -38,13 +38,13 @@ CORE_FACT_COLUMNS = FACT_KEYS[:6] + FACT_MEASURES
 S, D, DT, TS = T.StringType(), T.DoubleType(), T.DateType(), T.TimestampType()
 
 
-def matched_pairs(lake: DataFrame, registry: DataFrame, factor: int = SIZE_FACTOR) -> DataFrame:
-    """Validity-join pairs with the columns the fact needs and ``size_needed``."""
+def matched_pairs(lake: DataFrame, registry: DataFrame, factor: int = SIZE_FACTOR, more: tuple[str, ...] = ()) -> DataFrame:
+    """Validity-join pairs with the columns the fact needs, ``more`` registry columns and ``size_needed``."""
     pairs = validity_pairs(lake, usable_periods(registry)).select(
         *[F.col(c) for c in ["filename", "station", "network", "start_ts", "end_ts", "npts", "delta",
                              "sampling_rate", "calib", "received_at"]],
         *[F.col("r_" + c).alias(c) for c in ["network_name", "latitude", "longitude", "altitude",
-                                             "valid_from", "valid_to"]],
+                                             "valid_from", "valid_to", *more]],
     )
     return pairs.withColumn("size_needed", size_needed(F.col("npts"), factor))
 
@@ -162,7 +162,20 @@ def build_fact(lake: DataFrame, registry: DataFrame, factor: int = SIZE_FACTOR,
     return fact_from_labelled(banded_pairs(stored_pairs(lake, registry, factor), **params))
 
 
-def core_fact(pairs: DataFrame) -> DataFrame:
-    """Fact columns that need no position: keys of the pair and the measures."""
+def core_fact(pairs: DataFrame, *more: str) -> DataFrame:
+    """Fact columns that need no position (keys of the pair and the measures), and ``more`` columns of the pair."""
     columns = {**core_keys(), **measures()}
-    return key_texts(pairs).select(*[columns[name].alias(name) for name in CORE_FACT_COLUMNS])
+    return key_texts(pairs).select(*[columns[name].alias(name) for name in CORE_FACT_COLUMNS], *more)
+
+
+def known_pairs(lake: DataFrame, history: DataFrame) -> DataFrame:
+    """Pairs of lake rows and registry versions, with the span of time in which each was known.
+
+    ``history`` has the columns of the registry and recorded_from and recorded_to.
+    A pair is known from when both its sides had arrived (``known_from``) until the
+    version was replaced (``known_to``, null for a current one).  Pairs whose version
+    was replaced before the lake row arrived were never known and are left out.
+    """
+    pairs = matched_pairs(lake, history, more=("recorded_from", "recorded_to"))
+    return (pairs.withColumns({"known_from": F.greatest("received_at", "recorded_from"), "known_to": F.col("recorded_to")})
+            .filter(F.col("known_to").isNull() | (F.col("known_to") > F.col("known_from"))))

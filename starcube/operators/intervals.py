@@ -81,6 +81,34 @@ def recording_gaps(current: DataFrame, threshold_s: float = 3600.0) -> DataFrame
     return gaps.filter(F.col("gap_s") > F.lit(threshold_s))
 
 
+def simultaneous_stations(current: DataFrame) -> DataFrame:
+    """How many stations of a network recorded at once: one row per network and span in which that number stays the same.
+
+    A station records from a file's start to just before its end; files that end
+    when they start play no part.  Stations are counted within each UTC day, where
+    every recording begins and ends anew, so no task holds more than a network's
+    day.  Spans that touch at midnight with equal numbers are then joined, among
+    the first and last span of each day only.
+    """
+    proper = recorded_intervals(current).filter("end_ts > start_ts")
+    pieces = day_pieces(proper).filter("piece_end > piece_start")
+    islands = merge_islands(pieces, ["station", "network", "day"], "piece_start", "piece_end")
+    changes = (islands.select("network", "day", F.explode(F.create_map("piece_start", F.lit(1), "piece_end", F.lit(-1))).alias("span_start", "change"))
+               .groupBy("network", "day", "span_start").agg(F.sum("change").alias("change")).filter("change != 0"))
+    in_day = Window.partitionBy("network", "day").orderBy("span_start")
+    spans = (changes.withColumns({"stations": F.sum("change").over(in_day), "span_end": F.lead("span_start").over(in_day)})
+             .filter("stations > 0").select("network", "span_start", "span_end", "stations"))
+
+    at_midnight = lambda c: F.col(c) == F.date_trunc("day", c)
+    edge = at_midnight("span_start") | at_midnight("span_end")
+    by_time = Window.partitionBy("network").orderBy("span_start")
+    goes_on = (F.lag("span_end").over(by_time) == F.col("span_start")) & (F.lag("stations").over(by_time) == F.col("stations"))
+    joined = (spans.filter(edge).withColumn("begins", F.when(goes_on, 0).otherwise(1))
+              .withColumn("run", F.sum("begins").over(by_time)).groupBy("network", "run", "stations")
+              .agg(F.min("span_start").alias("span_start"), F.max("span_end").alias("span_end")))
+    return spans.filter(~edge).unionByName(joined.select(*spans.columns))
+
+
 def channel_of(filename: Column) -> Column:
     """Fourth '.'-separated field of the file name after its last '/'."""
     base = F.substring_index(filename, "/", -1)

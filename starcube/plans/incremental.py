@@ -10,14 +10,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcube.operators.fact import CORE_FACT_COLUMNS, core_keys, kept_pairs, key_texts, matched_pairs, measures
 from starcube.operators.registry import changed_stations, merge_updates
+from starcube.session import materialize
 from starcube.sources.store import TableSet
 
 _STATION = ["_station", "_network"]
+STATION_BUCKETS = 256
 
 
 def _core_with_station(pairs: DataFrame) -> DataFrame:
@@ -60,28 +62,49 @@ def merge_registry(store: TableSet, registry: DataFrame, updates: DataFrame) ->
     return store.read_latest("registry")
 
 
+def _station_bucket(station: str, network: str) -> Column:
+    return F.pmod(F.xxhash64(station, network), F.lit(STATION_BUCKETS)).cast("int")
+
+
+def _write_by_station(store: TableSet, run: str, rows: DataFrame) -> dict[str, str]:
+    """Write fact rows in buckets of stations; returns the run for each bucket that has rows.
+
+    Spark evens out the files, so a hot station's bucket is written by several tasks.
+    """
+    path = store.write(run, "fact", rows.withColumn("bucket", _station_bucket(*_STATION)).hint("rebalance", "bucket"), ["bucket"])
+    written = store.spark.read.schema("bucket int").parquet(path)
+    return {str(r.bucket): run for r in written.select("bucket").distinct().collect()}
+
+
+def _read_buckets(store: TableSet, manifest: dict[str, str], like: DataFrame) -> DataFrame:
+    """The stored fact rows of the buckets in ``manifest``, with the columns of ``like``."""
+    paths = [f"{store.table_path(run, 'fact')}/bucket={bucket}" for bucket, run in manifest.items()]
+    return store.spark.read.schema(like.schema).parquet(*paths) if paths else like.limit(0)
+
+
 def refresh_fact(store: TableSet, lake: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Rewrite only the fact rows of stations whose registry periods changed.
 
-    The stored fact (built with ``before`` on the first run) keeps the
-    (station, network) of each row.  Rows of unchanged stations are copied
-    as they are; rows of changed stations are recomputed from the lake with
-    ``after``.  The new version is committed as one run.
+    The fact (built with ``before`` on the first run) is stored in buckets of
+    (station, network), and each commit names the run that holds each bucket.
+    Only buckets of changed stations are read and written again: their other rows
+    are copied, and rows of changed stations are recomputed from the lake with
+    ``after``.  The files of all other buckets stay as they are.
     """
-    current = store.read_latest("fact")
-    if current is None:
+    recomputed = lambda rows, registry: _core_with_station(kept_pairs(matched_pairs(rows, registry)))
+    latest = store.latest()
+    if latest is None:
         run = store.new_run()
-        store.write(run, "fact", _core_with_station(kept_pairs(matched_pairs(lake, before))))
-        store.commit(run, tables=["fact"])
-        current = store.read_latest("fact")
-    changed = changed_stations(before, after).select(F.col("station").alias("_station"),
-                                                     F.col("network").alias("_network"))
-    same = [current[c].eqNullSafe(changed[c]) for c in _STATION]
-    untouched = current.join(changed, same, "left_anti")
-    changed_lake = lake.join(changed, (lake["station"] == changed["_station"]) & (lake["network"] == changed["_network"]),
-                             "left_semi")
-    recomputed = _core_with_station(kept_pairs(matched_pairs(changed_lake, after)))
-    run = store.new_run()
-    store.write(run, "fact", untouched.unionByName(recomputed))
-    store.commit(run, tables=["fact"], refreshed="changed stations")
-    return store.read_latest("fact")
+        latest = store.commit(run, buckets=_write_by_station(store, run, recomputed(lake, before)), tables=["fact"])
+    buckets = latest.info["buckets"]
+    changed = materialize(changed_stations(before, after).dropna().withColumn("bucket", _station_bucket("station", "network")), "changed-stations")
+    touched = {str(r.bucket) for r in changed.select("bucket").distinct().collect()}
+    new = recomputed(lake.join(changed, ["station", "network"], "left_semi"), after)
+    if touched:
+        stored = _read_buckets(store, {b: run for b, run in buckets.items() if b in touched}, new)
+        same = [stored[c] == changed[c.lstrip("_")] for c in _STATION]
+        run = store.new_run()
+        written = _write_by_station(store, run, stored.join(changed, same, "left_anti").unionByName(new))
+        buckets = {b: r for b, r in buckets.items() if b not in touched} | written
+        store.commit(run, buckets=buckets, tables=["fact"])
+    return _read_buckets(store, buckets, new)

@@ -15,12 +15,12 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starcube.functions.parsing import INT32_MAX, size_needed
+from starcube.functions.parsing import INT32_MAX, size_needed, utc_date
 from starcube.functions.terms import escape_literal
 from starcube.operators import cleaning, components, cube, graph_checks, intervals, lake_reports, matching, triples
 from starcube.operators import fact as fact_ops
 from starcube.operators import registry as registry_ops
-from starcube.plans import graph_sync, incremental
+from starcube.plans import graph_sync, incremental, totals
 from starcube.plans.warehouse import Warehouse, load, tagged_lake, tagged_registry, write_warehouse
 from starcube.session import configure, fresh_path, materialize, shared_dir
 from starcube.sources import graph_files, tables
@@ -280,6 +280,21 @@ def rollup_provider_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.rollup_provider(load(spark, data_dir).cube(labels=False))
 
 
+def maintain_cube_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored totals for every pair of a date and a provider level, one delivery per UTC day of arrival.
+
+    All days but the newest are loaded first.  The whole lake follows, of which only the newest day is new.
+    """
+    w = load(spark, data_dir)
+    pairs = fact_ops.kept_pairs(fact_ops.matched_pairs(w.lake, w.registry)).withColumn("delivery", utc_date(F.col("received_at")))
+    facts = cube.cube_view(fact_ops.core_fact(pairs, "delivery"), w.dims)
+    newest = w.lake.agg(F.max(utc_date(F.col("received_at")))).first()[0]
+    store = TableSet(spark, fresh_path(spark, "cube-totals"))
+    totals.add_deliveries(store, facts.filter(F.col("delivery") < F.lit(newest)))
+    totals.add_deliveries(store, facts)
+    return totals.stored_totals(store)
+
+
 def one_level_dimension_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube.one_level_totals(load(spark, data_dir).cube())
 
@@ -346,6 +361,11 @@ def overlapping_files_per_station(spark: SparkSession, data_dir: str) -> DataFra
     return intervals.overlapping_files(_current_lake(spark, data_dir))
 
 
+def simultaneous_stations_per_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When stations of a network recorded at the same time, and how many; locating an event takes several."""
+    return intervals.simultaneous_stations(_current_lake(spark, data_dir))
+
+
 def daily_station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.daily_availability(_current_lake(spark, data_dir))
 
@@ -399,6 +419,26 @@ def build_registry_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_latest("history")
 
 
+def build_fact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact with the span of time in which each row was known, so that any report can be repeated as of an earlier date.
+
+    Stored beside it are the rows that can't be read and the pairs whose size overflows.
+    """
+    w = load(spark, data_dir)
+    raw_updates = tables.read_registry_updates_raw(spark, data_dir)
+    history = materialize(registry_ops.registry_history(w.registry, cleaning.clean_registry_updates(raw_updates)), "registry-versions")
+    pairs = fact_ops.known_pairs(w.lake, history)
+    store = TableSet(spark, fresh_path(spark, "fact-history"))
+    run = store.new_run()
+    store.write(run, "history", fact_ops.core_fact(fact_ops.kept_pairs(pairs), "known_from", "known_to"))
+    store.write(run, "quarantine_fact_overflow", fact_ops.overflow_pairs(pairs))
+    store.write(run, "quarantine_lake", cleaning.rejected(tagged_lake(spark, data_dir)).drop("start_ts", "end_ts"))
+    store.write(run, "quarantine_registry", cleaning.rejected(tagged_registry(spark, data_dir)).select("station", "network", "from_raw", "reason"))
+    store.write(run, "quarantine_updates", cleaning.registry_updates_quarantine(raw_updates))
+    store.commit(run, tables=["history"])
+    return store.read_latest("history")
+
+
 def refresh_fact_for_changed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact over the original registry, then only changed stations recomputed after the merge."""
     w = load(spark, data_dir)
