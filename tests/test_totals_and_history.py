@@ -10,7 +10,14 @@ from starcube.plans import incremental, jobs, totals
 from starcube.plans.warehouse import load
 from starcube.sources.schemas import LAKE
 from starcube.sources.store import TableSet
-from tests.compare import as_multiset
+from tests.compare import normalize
+
+
+def assert_same_measures(got, want):
+    """Equal rows in any order; the three means at the end may differ in their last digits."""
+    got, want = (sorted((tuple(normalize(v) for v in row) for row in df.collect()), key=lambda row: str(row[:-3])) for df in (got, want))
+    assert [row[:-3] for row in got] == [row[:-3] for row in want]
+    assert all(a[-3:] == pytest.approx(b[-3:]) for a, b in zip(got, want))
 
 
 def test_totals_are_those_of_the_fact_however_it_is_delivered(spark, small_dir, tmp_path):
@@ -27,9 +34,9 @@ def test_totals_are_those_of_the_fact_however_it_is_delivered(spark, small_dir,
     measures = ["fact_rows", "total_size", "total_npts", "avg_delta", "avg_sampling_rate", "avg_calibration"]
     by_date = totals.stored_totals(store, provider_level="all")
     by_place = totals.stored_totals(store, date_level="all")
-    assert as_multiset(by_date.select("date_level", "year", "month", "day", *measures).collect()) == as_multiset(jobs.rollup_start_date(spark, small_dir).collect())
+    assert_same_measures(by_date.select("date_level", "year", "month", "day", *measures), jobs.rollup_start_date(spark, small_dir))
     places = ["country", "state", "city", "locality", "station", "network_name"]
-    assert as_multiset(by_place.select("provider_level", *places, *measures).collect()) == as_multiset(jobs.rollup_provider_geography(spark, small_dir).collect())
+    assert_same_measures(by_place.select("provider_level", *places, *measures), jobs.rollup_provider_geography(spark, small_dir))
     read = totals.stored_totals(store, "month", "state").inputFiles()
     assert read and all("/totals/level=month-state/" in path for path in read)
 
