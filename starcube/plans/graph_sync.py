@@ -58,7 +58,9 @@ def graph_changes(warehouse: Warehouse, registry: DataFrame) -> DataFrame:
     relabelled = materialize(same.filter(differ).select("filename").distinct(), "relabelled-files")
     shifted = same.join(relabelled, "filename", "left_semi").select(old.columns)
     was = old.join(changed, "station", "left_semi").select(old.columns).unionByName(shifted)
-    graphs = [materialize(triples.graph_union([_registry_graph(r), _observations(pairs, place)], distinct=False), "graph-part")
-              for r, pairs, place in ((warehouse.registry, was, before), (registry, rebuilt.unionByName(shifted), after))]
-    change = lambda name, a, b: a.subtract(b).select(F.lit(name).alias("change"), *triples.TRIPLE_COLUMNS)
-    return change("delete", *graphs).unionByName(change("add", *graphs[::-1]))
+    graphs = [triples.graph_union([_registry_graph(r), _observations(pairs, place)], distinct=False).withColumn("change", F.lit(change))
+              for change, r, pairs, place in (("delete", warehouse.registry, was, before), ("add", registry, rebuilt.unionByName(shifted), after))]
+    # Triples of one subject travel side by side, where their long IRIs compress well.
+    sides = (graphs[0].unionByName(graphs[1]).repartition("subject").groupBy(*triples.TRIPLE_COLUMNS)
+             .agg(F.bool_or(F.col("change") == "delete").alias("was"), F.bool_or(F.col("change") == "add").alias("is")))
+    return sides.filter(F.col("was") != F.col("is")).select(F.when(F.col("was"), "delete").otherwise("add").alias("change"), *triples.TRIPLE_COLUMNS)
