@@ -29,3 +29,9 @@ def test_graph_files_are_compressed(spark, tmp_path, write):
     files = list(Path(f"{tmp_path}/out").glob("part-*"))
     text = sum(len(gzip.decompress(file.read_bytes())) for file in files)
     assert text > 2000 * 100 and sum(file.stat().st_size for file in files) < text / 5
+
+
+def test_observations_are_numbered_before_they_get_keys(spark, small_dir):
+    text = plan(load(spark, small_dir).numbered_fact)
+    assert "sha2" in text and text.count("RepartitionByExpression") == 1
+    assert "sha2" not in text[text.index("RepartitionByExpression"):]
