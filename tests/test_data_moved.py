@@ -35,3 +35,11 @@ def test_observations_are_numbered_before_they_get_keys(spark, small_dir):
     text = plan(load(spark, small_dir).numbered_fact)
     assert "sha2" in text and text.count("RepartitionByExpression") == 1
     assert "sha2" not in text[text.index("RepartitionByExpression"):]
+
+
+def test_only_links_are_kept_of_a_graph_read_back(spark, small_dir):
+    w = load(spark, small_dir)
+    graph = triples.observation_triples(w.numbered_fact)
+    links = graph_checks._counted(graph)
+    assert links.count() == graph.filter(F.col("predicate").startswith(triples.DW + "Level")).count() > 0
+    assert links.agg(F.max(F.length("subject"))).first()[0] == 16
