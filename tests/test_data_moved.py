@@ -43,3 +43,11 @@ def test_only_links_are_kept_of_a_graph_read_back(spark, small_dir):
     links = graph_checks._counted(graph)
     assert links.count() == graph.filter(F.col("predicate").startswith(triples.DW + "Level")).count() > 0
     assert links.agg(F.max(F.length("subject"))).first()[0] == 16
+
+
+def test_csv_text_is_kept_for_unreadable_rows_only(spark, tmp_path):
+    # Made-up deliveries: one good row and one whose number of points can't be read.
+    lines = [",".join(LAKE_RAW.names), "f1,S,N,,,5,1.0,1.0,1.0,2024-01-01 00:00:00", "f2,S,N,,,many,1.0,1.0,1.0,2024-01-01 00:00:00"]
+    (tmp_path / "lake.csv").write_text("\n".join(lines))
+    rows = {r.filename: (r.reason, r.line) for r in read_csv_deliveries(spark, str(tmp_path), LAKE_RAW).collect()}
+    assert rows == {"f1": (None, None), "f2": ("bad_npts", lines[2])}
