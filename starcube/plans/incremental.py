@@ -22,11 +22,11 @@ _STATION = ["_station", "_network"]
 STATION_BUCKETS = 256
 
 
-def _core_with_station(pairs: DataFrame) -> DataFrame:
-    """Streaming-load fact columns plus the (station, network) each row came from."""
+def _core_with_station(pairs: DataFrame, *more: str) -> DataFrame:
+    """Streaming-load fact columns plus the (station, network) each row came from, and ``more`` columns of the pair."""
     columns = {**core_keys(), **measures()}
     return key_texts(pairs).select(*[columns[n].alias(n) for n in CORE_FACT_COLUMNS],
-                                   F.col("station").alias("_station"), F.col("network").alias("_network"))
+                                   F.col("station").alias("_station"), F.col("network").alias("_network"), *more)
 
 
 def append_since(store: TableSet, lake: DataFrame, registry: DataFrame, cutoff: dt.datetime) -> bool:
@@ -66,12 +66,18 @@ def _station_bucket(station: str, network: str) -> Column:
     return F.pmod(F.xxhash64(station, network), F.lit(STATION_BUCKETS)).cast("int")
 
 
-def _write_by_station(store: TableSet, run: str, rows: DataFrame) -> dict[str, str]:
-    """Write fact rows in buckets of stations; returns the run for each bucket that has rows.
+def _write_by_station(store: TableSet, run: str, pairs: DataFrame, stored: DataFrame | None = None) -> dict[str, str]:
+    """Write the fact rows of ``pairs`` in buckets of stations; returns the run for each bucket that has rows.
 
     Spark evens out the files, so a hot station's bucket is written by several tasks.
+    Pairs are dealt out before they get their keys, which are longer than all else.
+    ``stored`` rows are copied as they lie, since their files are in buckets already.
     """
-    path = store.write(run, "fact", rows.withColumn("bucket", _station_bucket(*_STATION)).hint("rebalance", "bucket"), ["bucket"])
+    dealt = pairs.withColumn("bucket", _station_bucket("station", "network")).hint("rebalance", "bucket")
+    rows = _core_with_station(dealt, "bucket")
+    if stored is not None:
+        rows = rows.unionByName(stored.withColumn("bucket", _station_bucket(*_STATION)))
+    path = store.write(run, "fact", rows, ["bucket"])
     written = store.spark.read.schema("bucket int").parquet(path)
     return {str(r.bucket): run for r in written.select("bucket").distinct().collect()}
 
@@ -91,7 +97,7 @@ def refresh_fact(store: TableSet, lake: DataFrame, before: DataFrame, after: Dat
     are copied, and rows of changed stations are recomputed from the lake with
     ``after``.  The files of all other buckets stay as they are.
     """
-    recomputed = lambda rows, registry: _core_with_station(kept_pairs(matched_pairs(rows, registry)))
+    recomputed = lambda rows, registry: kept_pairs(matched_pairs(rows, registry))
     latest = store.latest()
     if latest is None:
         run = store.new_run()
@@ -100,11 +106,12 @@ def refresh_fact(store: TableSet, lake: DataFrame, before: DataFrame, after: Dat
     changed = materialize(changed_stations(before, after).dropna().withColumn("bucket", _station_bucket("station", "network")), "changed-stations")
     touched = {str(r.bucket) for r in changed.select("bucket").distinct().collect()}
     new = recomputed(lake.join(changed, ["station", "network"], "left_semi"), after)
+    like = _core_with_station(new)
     if touched:
-        stored = _read_buckets(store, {b: run for b, run in buckets.items() if b in touched}, new)
+        stored = _read_buckets(store, {b: run for b, run in buckets.items() if b in touched}, like)
         same = [stored[c] == changed[c.lstrip("_")] for c in _STATION]
         run = store.new_run()
-        written = _write_by_station(store, run, stored.join(changed, same, "left_anti").unionByName(new))
+        written = _write_by_station(store, run, new, stored.join(changed, same, "left_anti"))
         buckets = {b: r for b, r in buckets.items() if b not in touched} | written
         store.commit(run, buckets=buckets, tables=["fact"])
-    return _read_buckets(store, buckets, new)
+    return _read_buckets(store, buckets, like)

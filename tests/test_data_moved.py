@@ -51,3 +51,10 @@ def test_csv_text_is_kept_for_unreadable_rows_only(spark, tmp_path):
     (tmp_path / "lake.csv").write_text("\n".join(lines))
     rows = {r.filename: (r.reason, r.line) for r in read_csv_deliveries(spark, str(tmp_path), LAKE_RAW).collect()}
     assert rows == {"f1": (None, None), "f2": ("bad_npts", lines[2])}
+
+
+def test_fact_rows_are_dealt_out_before_they_get_keys(spark, small_dir, monkeypatch, tmp_path):
+    w, texts, write = load(spark, small_dir), [], TableSet.write
+    monkeypatch.setattr(TableSet, "write", lambda self, run, name, df, *a: texts.append(plan(df)) or write(self, run, name, df, *a))
+    incremental.refresh_fact(TableSet(spark, str(tmp_path)), w.lake, w.registry, w.registry)
+    assert len(texts) == 1 and "sha2" in texts[0] and "sha2" not in texts[0][texts[0].index("RebalancePartitions"):]
