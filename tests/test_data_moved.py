@@ -58,3 +58,13 @@ def test_fact_rows_are_dealt_out_before_they_get_keys(spark, small_dir, monkeypa
     monkeypatch.setattr(TableSet, "write", lambda self, run, name, df, *a: texts.append(plan(df)) or write(self, run, name, df, *a))
     incremental.refresh_fact(TableSet(spark, str(tmp_path)), w.lake, w.registry, w.registry)
     assert len(texts) == 1 and "sha2" in texts[0] and "sha2" not in texts[0][texts[0].index("RebalancePartitions"):]
+
+
+def test_warehouse_tables_are_written_once(spark, small_dir, monkeypatch, tmp_path):
+    names, materialize = [], warehouse.materialize
+    monkeypatch.setattr(warehouse, "materialize", lambda df, name: names.append(name) or materialize(df, name))
+    loaded = load(spark, small_dir)
+    fresh = Warehouse(spark, lambda: loaded.lake, lambda: loaded.registry)
+    counts = {r.table: r.rows for r in warehouse.write_warehouse(fresh, str(tmp_path)).collect()}
+    assert names == ["labels"] and set(counts) == set(warehouse.ALL_TABLES)
+    assert counts["fact_measurement"] == fresh.fact.count() and names == ["labels"]
