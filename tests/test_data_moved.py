@@ -68,3 +68,8 @@ def test_warehouse_tables_are_written_once(spark, small_dir, monkeypatch, tmp_pa
     counts = {r.table: r.rows for r in warehouse.write_warehouse(fresh, str(tmp_path)).collect()}
     assert names == ["labels"] and set(counts) == set(warehouse.ALL_TABLES)
     assert counts["fact_measurement"] == fresh.fact.count() and names == ["labels"]
+
+
+def test_keys_are_checked_in_one_aggregation(spark, small_dir):
+    w = load(spark, small_dir)
+    assert "Join" not in plan(cube.cardinality_breaches(w.fact, w.dims))
