@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from starcube.functions.parsing import seconds_between
 
+# What coverage needs to know of a file.
+RECORDED = ["station", "network", "start_ts", "end_ts"]
 
 
 def recorded_intervals(current: DataFrame) -> DataFrame:
@@ -22,7 +24,7 @@ def recorded_intervals(current: DataFrame) -> DataFrame:
     return current.filter(
         F.col("station").isNotNull() & F.col("network").isNotNull() & F.col("start_ts").isNotNull()
         & F.col("end_ts").isNotNull() & (F.col("end_ts") >= F.col("start_ts"))
-    ).select("station", "network", "start_ts", "end_ts")
+    ).select(*RECORDED)
 
 
 def day_pieces(intervals: DataFrame) -> DataFrame:

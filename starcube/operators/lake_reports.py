@@ -16,17 +16,19 @@ from starcube.sources.schemas import LAKE_COLUMNS
 DAY_SECONDS = 86400.0
 
 
-def latest_record_per_file(lake: DataFrame) -> DataFrame:
-    """One cleaned record per filename: the most recently received version.
+def latest_record_per_file(lake: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One cleaned record per filename: the most recently received version, with ``columns`` (default: all).
 
     Rows tied on (filename, received_at) are identical copies, so taking the
-    maximum of the whole row among them is the same as taking any of them.
+    maximum of the whole row among them is the same as taking any of them.  Most
+    files have one record, so rows are dealt out by file before any is compared:
+    grouping them where they are read would only sort them once more.
     """
-    others = [c for c in LAKE_COLUMNS if c not in ("filename", "received_at")]
-    latest = lake.groupBy("filename").agg(
-        F.max(F.struct("received_at", *others)).alias("_r"))
-    return latest.select("filename", *[F.col("_r." + c).alias(c) for c in LAKE_COLUMNS if c != "filename"]) \
-        .select(*LAKE_COLUMNS)
+    columns = columns or LAKE_COLUMNS
+    others = [c for c in columns if c not in ("filename", "received_at")]
+    latest = (lake.select("filename", "received_at", *others).repartition("filename").groupBy("filename")
+              .agg(F.max(F.struct("received_at", *others)).alias("_r")))
+    return latest.select(*[F.col(c if c == "filename" else f"_r.{c}").alias(c) for c in columns])
 
 
 def duplicate_records(raw_lake: DataFrame) -> DataFrame:

@@ -73,3 +73,9 @@ def test_warehouse_tables_are_written_once(spark, small_dir, monkeypatch, tmp_pa
 def test_keys_are_checked_in_one_aggregation(spark, small_dir):
     w = load(spark, small_dir)
     assert "Join" not in plan(cube.cardinality_breaches(w.fact, w.dims))
+
+
+def test_records_are_compared_once_and_with_the_columns_asked_for(spark, small_dir):
+    text = plan(lake_reports.latest_record_per_file(load(spark, small_dir).lake, ["station", "start_ts"]))
+    moved = text[text.index("RepartitionByExpression"):]
+    assert "Aggregate" not in moved and "sampling_rate" not in moved.split("Relation")[0].split("Filter")[0]
