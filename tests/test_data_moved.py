@@ -75,6 +75,12 @@ def test_keys_are_checked_in_one_aggregation(spark, small_dir):
     assert "Join" not in plan(cube.cardinality_breaches(w.fact, w.dims))
 
 
+def test_only_files_of_handover_days_are_gathered(spark, small_dir):
+    w = load(spark, small_dir)
+    text = plan(matching.handover_fanout(w.lake, w.registry))
+    assert len(re.findall(r"Aggregate \[filename", text)) == 1 and text.index("Aggregate [filename") < text.index("Join")
+
+
 def test_records_are_compared_once_and_with_the_columns_asked_for(spark, small_dir):
     text = plan(lake_reports.latest_record_per_file(load(spark, small_dir).lake, ["station", "start_ts"]))
     moved = text[text.index("RepartitionByExpression"):]
