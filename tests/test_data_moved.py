@@ -85,3 +85,8 @@ def test_records_are_compared_once_and_with_the_columns_asked_for(spark, small_d
     text = plan(lake_reports.latest_record_per_file(load(spark, small_dir).lake, ["station", "start_ts"]))
     moved = text[text.index("RepartitionByExpression"):]
     assert "Aggregate" not in moved and "sampling_rate" not in moved.split("Relation")[0].split("Filter")[0]
+
+
+def test_availability_reads_no_measures(spark, small_dir):
+    text = jobs.daily_station_availability(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "calib" not in text and "npts" not in text
