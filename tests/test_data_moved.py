@@ -87,6 +87,11 @@ def test_records_are_compared_once_and_with_the_columns_asked_for(spark, small_d
     assert "Aggregate" not in moved and "sampling_rate" not in moved.split("Relation")[0].split("Filter")[0]
 
 
+def test_numbering_keeps_only_what_is_asked_for(spark, small_dir):
+    w = load(spark, small_dir)
+    assert set(fact_ops.labelled_pairs(w.lake, w.registry).columns).isdisjoint({"received_at", "latitude", "calib"})
+
+
 def test_availability_reads_no_measures(spark, small_dir):
     text = jobs.daily_station_availability(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "calib" not in text and "npts" not in text
