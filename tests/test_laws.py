@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starcube.operators import cube
 from starcube.operators.registry import merge_updates
@@ -43,7 +44,7 @@ def test_merge_replaces_latest_export_and_inserts_new_periods(spark):
     d1, d2 = dt.date(2020, 1, 1), dt.date(2021, 1, 1)
     registry = spark.createDataFrame([_period("A", d1, "old"), _period("A", d1, "old"), _period("B", d1, "keep"),
                                       _period(None, d1, "nullkey")], REGISTRY)
-    schema = REGISTRY.add("exported_at", "timestamp")
+    schema = T.StructType([*REGISTRY.fields, T.StructField("exported_at", T.TimestampType())])
     t1, t2 = dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)
     updates = spark.createDataFrame([_period("A", d1, "mid") + (t1,), _period("A", d1, "new") + (t2,),
                                      _period("A", d1, "new") + (t2,), _period("C", d2, "added") + (t1,)], schema)
