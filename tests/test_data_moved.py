@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starcube.operators import cube, graph_checks, lake_reports, matching, triples
 from starcube.operators import fact as fact_ops
-from starcube.plans import incremental, jobs, warehouse
+from starcube.plans import incremental, jobs, totals, warehouse
 from starcube.plans.warehouse import Warehouse, load
 from starcube.sources import graph_files
 from starcube.sources.schemas import LAKE_RAW
@@ -95,3 +95,24 @@ def test_numbering_keeps_only_what_is_asked_for(spark, small_dir):
 def test_availability_reads_no_measures(spark, small_dir):
     text = jobs.daily_station_availability(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
     assert "calib" not in text and "npts" not in text
+
+
+def test_totals_of_cities_are_finished_where_their_rows_are(spark, monkeypatch, tmp_path):
+    places = [("BR", "SP", "Santos", "Port", "A", "N"), ("BR", "SP", "Santos", None, "B", "N"), ("BR", "SP", None, None, "C", None), ("BR", None, None, None, None, None)]
+    rows = [(f"d{day % 2}", 2024, 1 + day % 2, day, *place, day, 2, 0.5, None, 1.0) for day in range(1, 5) for place in places]
+    rows.append(("d1", None, None, None, *places[0], None, None, None, None, None))
+    facts = spark.createDataFrame(rows, "delivery string, year int, month int, day int, country string, state string, city string, locality string, "
+                                        "station string, network_name string, size int, npts long, delta double, sampling_rate double, calibration double")
+    plans, write = {}, TableSet.write
+    monkeypatch.setattr(TableSet, "write", lambda self, run, name, df, *a: plans.update({name: df._jdf.queryExecution().executedPlan().toString()}) or write(self, run, name, df, *a))
+    monkeypatch.setattr(totals, "ROWS_PER_TASK", 5)
+    store = TableSet(spark, str(tmp_path))
+    totals.add_deliveries(store, facts)
+    moved = re.findall(r"Exchange (\w+)\(([^)]*)\)", plans["totals"])
+    by_city = [re.sub(r"#\d+", "", keys) for _, keys in moved if keys.startswith("country")]
+    assert len(moved) == 2 and len(by_city) == 1 and by_city[0] == "country, state, city, 4"
+
+    pairs = {f"{date}-{provider}": a + b for date, a in totals.DATE_LEVELS.items() for provider, b in totals.PROVIDER_LEVELS.items()}
+    expected = cube.rollup_groups(facts, totals.COLUMNS, pairs)
+    got = totals.stored_totals(store).withColumn("level", F.concat_ws("-", "date_level", "provider_level")).select(expected.columns)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
